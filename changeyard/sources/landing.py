@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeyard.functions.keys import composite_key
-from changeyard.functions.text import cell_at, cleanse_cell, split_cells
+from changeyard.functions.text import cell_at, cleanse_cell, has_content, split_cells
 from changeyard.operators.joins import bounded_broadcast
 
 CHANGE = "change"
@@ -136,3 +136,41 @@ def positional(df: DataFrame, width: int, keep: list[str], cells: str = "cells",
 
 def key_of(cells: list[Column]) -> Column:
     return composite_key(cells)
+
+
+def feed_row(t: LandingTables, feed_id: int) -> dict:
+    """The feed's settings (one row of the small, fixed feed list)."""
+    row = t.feeds.filter(F.col("feed_id") == feed_id).first()
+    if row is None:
+        raise ValueError(f"no feed {feed_id}")
+    d = row.asDict()
+    d["W"] = d["header_cols"] + 2 * d["image_cols"]
+    return d
+
+
+def feed_lines(t: LandingTables, feed_id: int, non_blank: bool = True) -> DataFrame:
+    """Lines (file_id, line_no, line) of a feed's delivered files; blank lines dropped by default."""
+    kind = feed_row(t, feed_id)["record_kind"]
+    lines = t.change_lines if kind == CHANGE else t.extract_lines
+    files = delivered_files(t.landings).filter(F.col("feed_id") == feed_id).select("file_id")
+    out = lines.join(bounded_broadcast(files), "file_id", "left_semi")
+    if non_blank:
+        out = out.filter(has_content(F.col("line")))
+    return out
+
+
+def split_lines(lines: DataFrame, width: int, delimiter: str = "|", keep: tuple[str, ...] = ("file_id", "line_no")) -> DataFrame:
+    """``keep`` columns and raw cells ``_c0..`` of lines split at every delimiter (quotes not honoured)."""
+    cells = lines.select(*keep, split_cells(F.col("line"), delimiter).alias("cells"))
+    return positional(cells, width, list(keep))
+
+
+def csv_schema_ddl(names: list[str]) -> str:
+    return ", ".join("`" + n.replace("`", "``") + "` STRING" for n in names)
+
+
+def csv_lines(lines: DataFrame, names: list[str], delimiter: str = ",", keep: tuple[str, ...] = ("file_id", "line_no")) -> DataFrame:
+    """``keep`` columns and CSV cells named ``names`` (double quotes honoured, spaces kept,
+    empty or missing cells null, extra cells dropped)."""
+    parsed = F.from_csv(F.col("line"), csv_schema_ddl(names), {"sep": delimiter, "mode": "PERMISSIVE"})
+    return lines.select(*keep, parsed.alias("r")).select(*keep, *[F.col("r").getField(n).alias(n) for n in names])
