@@ -52,11 +52,6 @@ def cleanse_cell(c: Column | str) -> Column:
     return F.btrim(F.translate(_col(c), DELETED, ""), F.lit(CONTROL_AND_SPACE))
 
 
-def strip_controls(c: Column | str) -> Column:
-    """Delete ``"`` and form feeds, then strip U+0000..U+0020 from both ends."""
-    return cleanse_cell(c)
-
-
 def split_cells(line: Column | str, delimiter: str = "|") -> Column:
     """Split a line at every delimiter, quotes not honoured; keeps empty cells."""
     import re
@@ -105,3 +100,14 @@ def uri_file_name(name: Column | str) -> Column:
         F.transform(chars, lambda ch: F.when(ch.rlike(_NON_ASCII), F.url_encode(ch)).otherwise(ch)), ""
     )
     return F.when(name.rlike(_NON_ASCII), encoded).otherwise(name)
+
+
+def uri_encode_name(raw_name: Column | str) -> Column:
+    """A raw base name as it is written in a file URI: ``%`` as ``%25``, space as ``%20``,
+    non-ASCII as UTF-8 ``%XX``, ``+`` kept."""
+    return uri_file_name(F.replace(F.replace(_col(raw_name), F.lit("%"), F.lit("%25")), F.lit(" "), F.lit("%20")))
+
+
+def trim_spaces(c: Column | str) -> Column:
+    """Strip spaces (U+0020 only) from both ends."""
+    return F.btrim(_col(c), F.lit(" "))
