@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeyard.functions import text as tx
-from changeyard.operators.joins import bounded_broadcast
 from changeyard.plans.sqltext import ALIGNED_KEY_TEXT, NON_BLANK, VALID_CHANGE_RECORDS, clean
 from changeyard.sources import landing as ld
 from changeyard.sources.sidecars import COLUMN_LIST, HEADER, names_of, sidecar_positions
@@ -219,7 +218,7 @@ def _all_lines(t: ld.LandingTables) -> DataFrame:
     """Change and extract lines of delivered files, with the feed's delimiter, width and directory."""
     files = ld.files_with_feed(t).select("file_id", "feed_id", "dir", "record_kind", "delimiter", "W")
     lines = t.change_lines.unionByName(t.extract_lines)
-    return ld.lines_of(lines, files)
+    return ld.lines_of(lines, files, t.landing_bound())
 
 
 def _cell_count() -> F.Column:
@@ -299,8 +298,8 @@ def stray_header_rows(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise(names_of(F.col("body"), COLUMN_LIST))
         .alias("names"),
     ).select("dir", F.transform("names", tx.trim_spaces).alias("names"))
-    files = ld.files_with_feed(t).select("file_id", "feed_id", "dir", "delimiter").join(bounded_broadcast(names), "dir")
-    lines = ld.lines_of(t.change_lines.unionByName(t.extract_lines), files)
+    files = ld.files_with_feed(t).select("file_id", "feed_id", "dir", "delimiter").join(ld.small_side(names, len(t.sidecar_settings())), "dir")
+    lines = ld.lines_of(t.change_lines.unionByName(t.extract_lines), files, t.landing_bound())
     first = tx.trim_spaces(_first_cell())
     cells = F.when(F.col("delimiter") == "|", F.split("line", r"\|", -1)).otherwise(F.split("line", ",", -1))
     is_header = (first == F.get(F.col("names"), F.lit(0))) & (
@@ -402,7 +401,7 @@ RESIDUAL_WHITESPACE_CELLS_SQL = (
 def width_report(t: ld.LandingTables) -> DataFrame:
     """Non-blank lines of change feeds with their cell count and the feed's width."""
     files = ld.files_with_feed(t, ld.CHANGE).select("file_id", "feed_id", "W")
-    lines = ld.lines_of(t.change_lines, files).filter(tx.has_content("line"))
+    lines = ld.lines_of(t.change_lines, files, t.landing_bound()).filter(tx.has_content("line"))
     return lines.select(
         "feed_id", "file_id", "line_no", tx.delimiter_cell_count("line").alias("cells"),
         F.col("W").alias("expected"), "line",

@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 
 from changeyard.functions.keys import composite_key
 from changeyard.operators import state as st
-from changeyard.operators.joins import bounded_broadcast
 from changeyard.plans.audits import _FIRST_DIR_NAMES_SQL
 from changeyard.plans.sqltext import VALID_CHANGE_RECORDS, ccell, clean
 from changeyard.session import checkpoint_dir
 from changeyard.sources import landing as ld
-from changeyard.sources.sidecars import COLUMN_LIST, HEADER, names_of
 
 ACCT = 1
 OPS = ("I", "U", "D")
@@ -28,19 +26,11 @@ CURRENT_TXN = "last_txn_id"
 
 def sidecar_names(t: ld.LandingTables, feed_id: int) -> list[str]:
     """Trimmed column names from the sidecar of the feed's first directory (a small, bounded collect)."""
-    feed = ld.feed_row(t, feed_id)
-    row = (
-        t.sidecars.filter((F.col("feed_id") == feed_id) & (F.col("dir") == feed["dirs"][0]))
-        .select("file_name", "body")
-        .first()
-    )
-    if row is None:
-        raise ValueError(f"feed {feed_id} has no sidecar in {feed['dirs'][0]}")
-    kind = HEADER if row["file_name"].endswith(".dat") else COLUMN_LIST
-    names = t.sidecars.sparkSession.createDataFrame([(row["body"],)], "body string").select(
-        F.transform(names_of(F.col("body"), kind), lambda n: F.btrim(n)).alias("n")
-    ).first()["n"]
-    return list(names)
+    first_dir = ld.feed_row(t, feed_id)["dirs"][0]
+    for sc in t.sidecar_settings():
+        if sc["feed_id"] == feed_id and sc["dir"] == first_dir:
+            return [n.strip(" ") for n in sc["names"]]
+    raise ValueError(f"feed {feed_id} has no sidecar in {first_dir}")
 
 
 def image_names(t: ld.LandingTables, feed_id: int) -> list[str]:
@@ -137,7 +127,7 @@ def _uid() -> str:
 
 
 def _restrict_landings(t: ld.LandingTables, cond) -> ld.LandingTables:
-    return ld.LandingTables(t.feeds, t.sidecars, t.landings.filter(cond), t.change_lines, t.extract_lines)
+    return t.with_landings(t.landings.filter(cond))
 
 
 def state_as_of(spark: SparkSession, folder: str, at: str = "2026-03-20 00:00:00.000000", feed_id: int = ACCT) -> DataFrame:
@@ -247,9 +237,7 @@ def _updates(t: ld.LandingTables) -> DataFrame:
 
 def _after_names_by_feed(t: ld.LandingTables) -> DataFrame:
     """feed_id and trimmed after-image names of every change feed (a small table)."""
-    rows = []
-    for r in t.feeds.filter(F.col("record_kind") == ld.CHANGE).select("feed_id").collect():
-        rows.append((r["feed_id"], image_names(t, r["feed_id"])))
+    rows = [(f, image_names(t, f)) for f, d in t.feed_settings().items() if d["record_kind"] == ld.CHANGE]
     return t.feeds.sparkSession.createDataFrame(rows, "feed_id bigint, names array<string>")
 
 
@@ -260,7 +248,7 @@ def _diff() -> F.Column:
 def changed_columns_per_update(spark: SparkSession, folder: str) -> DataFrame:
     """Per update: the after-image names whose value differs from the before image."""
     t = ld.LandingTables.load(spark, folder)
-    ups = _updates(t).join(bounded_broadcast(_after_names_by_feed(t)), "feed_id")
+    ups = _updates(t).join(ld.small_side(_after_names_by_feed(t), len(t.feed_settings())), "feed_id")
     changed = F.filter(
         F.transform("names", lambda n, i: F.when(~F.col("a")[i].eqNullSafe(F.col("b")[i]), n)), lambda x: x.isNotNull()
     )

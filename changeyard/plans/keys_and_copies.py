@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeyard.functions import text as tx
-from changeyard.operators.joins import bounded_broadcast
 from changeyard.plans.sqltext import ALIGNED_KEY_TEXT, NON_BLANK, VALID_CHANGE_RECORDS, clean
 from changeyard.sources import landing as ld
 
@@ -22,7 +21,7 @@ def duplicate_change_records(spark: SparkSession, folder: str) -> DataFrame:
     """Change lines occurring more than once in a feed (byte-equal text): copies and files holding them."""
     t = ld.LandingTables.load(spark, folder)
     files = ld.delivered_files(t.landings).select("file_id", "feed_id")
-    lines = ld.lines_of(t.change_lines.filter(tx.has_content("line")), files)
+    lines = ld.lines_of(t.change_lines.filter(tx.has_content("line")), files, t.landing_bound())
     # Per (feed, line, file) first, so the distinct-file count needs no second pass over lines.
     per_file = lines.groupBy("feed_id", "line", "file_id").agg(F.count("*").alias("n"))
     return (
@@ -66,10 +65,10 @@ def replayed_files(spark: SparkSession, folder: str) -> DataFrame:
     ranked = summary.withColumn(
         "original_file_id", F.first("file_id").over(group.orderBy("landed_at", "file_id"))
     ).filter(F.col("file_id") != F.col("original_file_id"))
-    candidates = bounded_broadcast(ranked.select("file_id", "original_file_id", "feed_id", F.col("lines").cast("long")))
+    candidates = ld.small_side(ranked.select("file_id", "original_file_id", "feed_id", F.col("lines").cast("long")), t.landing_bound())
     # Confirm: every line of the candidate equals the original's line at the same line_no.
     copy_lines = lines.join(candidates.select("file_id", "original_file_id"), "file_id")
-    originals = bounded_broadcast(candidates.select(F.col("original_file_id").alias("file_id")).distinct())
+    originals = ld.small_side(candidates.select(F.col("original_file_id").alias("file_id")).distinct(), t.landing_bound())
     orig_lines = lines.join(originals, "file_id", "left_semi").select(
         F.col("file_id").alias("original_file_id"), "line_no", F.col("line").alias("orig_line")
     )
@@ -176,7 +175,7 @@ def late_changes(spark: SparkSession, folder: str) -> DataFrame:
     landed = F.unix_micros("landed_at")
     earlier = Window.partitionBy("feed_id").orderBy(landed).rangeBetween(Window.unboundedPreceding, -1)
     prior = per_file.select("file_id", F.max("file_max").over(earlier).alias("prior_max"))
-    prior = bounded_broadcast(prior.filter(F.col("prior_max").isNotNull()))
+    prior = ld.small_side(prior.filter(F.col("prior_max").isNotNull()), t.landing_bound())
     return (
         recs.join(prior, "file_id")
         .filter(F.col("commit_ts") < F.col("prior_max"))

@@ -16,27 +16,40 @@ are broadcast after a size check, so the line tables are never shuffled here.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeyard.functions.keys import composite_key
 from changeyard.functions.text import cell_at, cleanse_cell, has_content, split_cells
-from changeyard.operators.joins import bounded_broadcast
+from changeyard.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
 
 CHANGE = "change"
 EXTRACT = "extract"
 HEADER_MARKERS = ("commit_ts", "seq")
 
 
-@dataclass(frozen=True)
 class LandingTables:
-    feeds: DataFrame
-    sidecars: DataFrame
-    landings: DataFrame
-    change_lines: DataFrame
-    extract_lines: DataFrame
+    """The five landing-zone tables, with their small metadata gathered once.
+
+    ``feeds`` and ``sidecars`` are small, fixed tables; they are collected on
+    first use (one job each) and reused by every helper. The landing log's row
+    count, taken once, bounds every table derived from it (delivered files,
+    files of a feed), so joins against those are broadcast without counting
+    each of them again. Line tables are read lazily.
+    """
+
+    def __init__(
+        self,
+        feeds: DataFrame,
+        sidecars: DataFrame,
+        landings: DataFrame,
+        change_lines: DataFrame,
+        extract_lines: DataFrame,
+        _shared: dict | None = None,
+    ) -> None:
+        self.feeds, self.sidecars, self.landings = feeds, sidecars, landings
+        self._lines = {"change": change_lines, "extract": extract_lines}
+        self._shared = _shared if _shared is not None else {}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LandingTables:
@@ -47,6 +60,96 @@ class LandingTables:
 
         return cls(read("feeds"), read("sidecars"), read("landings"), read("change_lines"), read("extract_lines"))
 
+    def with_landings(self, landings: DataFrame) -> LandingTables:
+        """The same zone restricted to some landing notices (metadata and bounds are shared)."""
+        return LandingTables(
+            self.feeds, self.sidecars, landings, self._lines["change"], self._lines["extract"], self._shared
+        )
+
+    def _line_table(self, kind: str) -> DataFrame:
+        key = "spread_" + kind
+        if key not in self._shared:
+            self._shared[key] = spread(self._lines[kind])
+        return self._shared[key]
+
+    @property
+    def change_lines(self) -> DataFrame:
+        return self._line_table("change")
+
+    @property
+    def extract_lines(self) -> DataFrame:
+        return self._line_table("extract")
+
+    def feed_settings(self) -> dict[int, dict]:
+        """Every feed's row as a dict, with ``W`` added (collected once)."""
+        if "feeds" not in self._shared:
+            rows = {}
+            for r in self.feeds.collect():
+                d = r.asDict()
+                d["W"] = d["header_cols"] + 2 * d["image_cols"]
+                rows[d["feed_id"]] = d
+            self._shared["feeds"] = rows
+        return self._shared["feeds"]
+
+    def sidecar_settings(self) -> list[dict]:
+        """Every sidecar: sidecar_id, feed_id, dir, file_name and parsed names (collected once)."""
+        if "sidecars" not in self._shared:
+            from changeyard.sources.sidecars import COLUMN_LIST, HEADER, names_of
+
+            names = F.when(F.col("file_name").endswith(".dat"), names_of(F.col("body"), HEADER)).otherwise(
+                names_of(F.col("body"), COLUMN_LIST)
+            )
+            rows = self.sidecars.select("sidecar_id", "feed_id", "dir", "file_name", names.alias("names")).collect()
+            self._shared["sidecars"] = [r.asDict() for r in rows]
+        return self._shared["sidecars"]
+
+    def landing_bound(self) -> int:
+        """Rows of the landing log: an upper bound on delivered files (counted once)."""
+        if "landing_rows" not in self._shared:
+            self._shared["landing_rows"] = self.landings.count()
+        return self._shared["landing_rows"]
+
+
+# Tables up to this size that arrive in fewer splits than there are cores are
+# re-chunked once before parsing; larger tables are always read as they are.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def _input_bytes(df: DataFrame) -> int:
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Re-chunk a small table that is read in fewer splits than there are cores.
+
+    A line table stored as one large row group is read by a single task, and
+    every per-line parse and filter the optimizer pushes into the scan would
+    run there. Such a table (at most ``SPREAD_MAX_BYTES``) is hash-partitioned
+    on its row key and checkpointed into the shared checkpoint folder, so later
+    stages start from as many splits as there are cores. Larger tables arrive
+    in many splits and are returned unchanged.
+    """
+    from changeyard.session import checkpoint_dir
+
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target or _input_bytes(df) > SPREAD_MAX_BYTES:
+        return df
+    checkpoint_dir(df.sparkSession)
+    keys = [c for c in ("file_id", "line_no") if c in df.columns]
+    return df.repartition(target, *keys).checkpoint(eager=True)
+
+
+def small_side(df: DataFrame, bound: int) -> DataFrame:
+    """Broadcast ``df`` when a known upper bound on its rows is within the broadcast limit."""
+    return F.broadcast(df) if bound <= MAX_BROADCAST_ROWS else df
+
 
 def delivered_files(landings: DataFrame) -> DataFrame:
     """One row per delivered file: repeated landing notices collapse to one."""
@@ -74,17 +177,22 @@ def files_with_feed(t: LandingTables, kind: str | None = None, feed_ids: list[in
     if feed_ids is not None:
         shapes = shapes.filter(F.col("feed_id").isin(list(feed_ids)))
     files = delivered_files(t.landings).select("file_id", "feed_id", "landed_at", "dir", "file_name")
-    return files.join(bounded_broadcast(shapes), "feed_id")
+    return files.join(small_side(shapes, len(t.feed_settings())), "feed_id")
 
 
-def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines of the given files, each tagged with the file's columns (broadcast join on file_id)."""
-    return lines.join(bounded_broadcast(files), "file_id")
+def lines_of(lines: DataFrame, files: DataFrame, bound: int | None = None) -> DataFrame:
+    """Lines of the given files, each tagged with the file's columns.
+
+    The files side is broadcast when ``bound`` (a known upper bound on its
+    rows) or else its counted size is within the broadcast limit.
+    """
+    side = small_side(files, bound) if bound is not None else bounded_broadcast(files)
+    return lines.join(side, "file_id")
 
 
 def change_records(t: LandingTables, feed_ids: list[int] | None = None) -> DataFrame:
     """Lines of change-feed files with their raw cells (``cells``: the line split at every ``|``)."""
-    recs = lines_of(t.change_lines, files_with_feed(t, CHANGE, feed_ids))
+    recs = lines_of(t.change_lines, files_with_feed(t, CHANGE, feed_ids), t.landing_bound())
     return recs.withColumn("cells", split_cells(F.col("line"), "|"))
 
 
@@ -140,12 +248,10 @@ def key_of(cells: list[Column]) -> Column:
 
 def feed_row(t: LandingTables, feed_id: int) -> dict:
     """The feed's settings (one row of the small, fixed feed list)."""
-    row = t.feeds.filter(F.col("feed_id") == feed_id).first()
-    if row is None:
+    feeds = t.feed_settings()
+    if feed_id not in feeds:
         raise ValueError(f"no feed {feed_id}")
-    d = row.asDict()
-    d["W"] = d["header_cols"] + 2 * d["image_cols"]
-    return d
+    return feeds[feed_id]
 
 
 def feed_lines(t: LandingTables, feed_id: int, non_blank: bool = True) -> DataFrame:
@@ -153,7 +259,7 @@ def feed_lines(t: LandingTables, feed_id: int, non_blank: bool = True) -> DataFr
     kind = feed_row(t, feed_id)["record_kind"]
     lines = t.change_lines if kind == CHANGE else t.extract_lines
     files = delivered_files(t.landings).filter(F.col("feed_id") == feed_id).select("file_id")
-    out = lines.join(bounded_broadcast(files), "file_id", "left_semi")
+    out = lines.join(small_side(files, t.landing_bound()), "file_id", "left_semi")
     if non_blank:
         out = out.filter(has_content(F.col("line")))
     return out
