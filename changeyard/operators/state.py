@@ -84,29 +84,29 @@ def _bucket() -> Column:
 def neighbour(events: DataFrame, value: Column, name: str, direction: str) -> DataFrame:
     """Add ``name``: ``value`` of the next (``lead``) or previous (``lag``) event of the same key.
 
-    Two levels keep a hot key balanced: a window within (key, bucket), and a
-    window over one summary row per (key, bucket) for events at a bucket's edge.
+    Two levels keep a hot key balanced. A window within (key, bucket) serves
+    every event but the one at the bucket's far end. Those are served by a
+    window over the key restricted to bucket edges (at most two rows per key
+    and bucket): ordered by bucket and order, the next edge row after a
+    bucket's last event is the next bucket's first event, and vice versa for
+    ``lag``. Both branches read the same windowed rows, so Spark computes and
+    shuffles the events once and reuses that exchange.
     """
     if direction not in ("lead", "lag"):
         raise ValueError("direction is lead or lag")
     df = events.withColumn("_b", _bucket()).withColumn("_v", value)
     inner = Window.partitionBy("key", "_b").orderBy("ord")
-    step = F.lead("_v").over(inner) if direction == "lead" else F.lag("_v").over(inner)
-    is_edge = (F.lead(F.lit(1)).over(inner) if direction == "lead" else F.lag(F.lit(1)).over(inner)).isNull()
-    df = df.withColumn("_in", step).withColumn("_edge", is_edge)
-    # Per (key, bucket): the value at the end facing the neighbouring bucket.
+    fwd, back = F.lead(F.lit(1)).over(inner).isNull(), F.lag(F.lit(1)).over(inner).isNull()
     if direction == "lead":
-        edge_val = F.min(F.struct("ord", "_v")).getField("_v")
+        step, at_end, facing = F.lead("_v").over(inner), fwd, back
     else:
-        edge_val = F.max(F.struct("ord", "_v")).getField("_v")
-    per_bucket = df.groupBy("key", "_b").agg(edge_val.alias("_ev"))
-    outer = Window.partitionBy("key").orderBy("_b")
-    across = per_bucket.select(
-        "key", "_b", (F.lead("_ev") if direction == "lead" else F.lag("_ev")).over(outer).alias("_across")
-    )
-    joined = df.join(across, ["key", "_b"], "left")
-    result = F.when(F.col("_edge"), F.col("_across")).otherwise(F.col("_in"))
-    return joined.withColumn(name, result).drop("_b", "_v", "_in", "_edge", "_across")
+        step, at_end, facing = F.lag("_v").over(inner), back, fwd
+    df = df.select("*", step.alias("_in"), at_end.alias("_edge"), facing.alias("_faces"))
+    outer = Window.partitionBy("key").orderBy("_b", "ord")
+    hop = (F.lead("_v") if direction == "lead" else F.lag("_v")).over(outer)
+    border = df.filter(F.col("_edge") | F.col("_faces")).withColumn(name, hop).filter(F.col("_edge"))
+    middle = df.filter(~F.col("_edge")).withColumn(name, F.col("_in"))
+    return middle.unionByName(border).drop("_b", "_v", "_in", "_edge", "_faces")
 
 
 def resolve_chains(edges: DataFrame, max_rounds: int | None = None, checkpoint: bool = True) -> DataFrame:

@@ -115,15 +115,21 @@ class LandingTables:
 SPREAD_MAX_BYTES = 1 << 30
 
 
-def _input_bytes(df: DataFrame) -> int:
+# Re-chunked copies by input version (file paths, sizes and modification times).
+_SPREAD: dict[tuple, DataFrame] = {}
+
+
+def _input_version(df: DataFrame) -> tuple[int, tuple]:
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
+    total, parts = 0, []
+    for f in sorted(df.inputFiles()):
         p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    return total
+        st = p.getFileSystem(conf).getFileStatus(p)
+        total += st.getLen()
+        parts.append((f, st.getLen(), st.getModificationTime()))
+    return total, tuple(parts)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -138,12 +144,19 @@ def spread(df: DataFrame) -> DataFrame:
     """
     from changeyard.session import checkpoint_dir
 
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target or _input_bytes(df) > SPREAD_MAX_BYTES:
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    size, version = _input_version(df)
+    if size > SPREAD_MAX_BYTES:
         return df
-    checkpoint_dir(df.sparkSession)
-    keys = [c for c in ("file_id", "line_no") if c in df.columns]
-    return df.repartition(target, *keys).checkpoint(eager=True)
+    key = (spark.sparkContext.applicationId, target, tuple(df.columns), version)
+    if key not in _SPREAD:
+        checkpoint_dir(spark)
+        keys = [c for c in ("file_id", "line_no") if c in df.columns]
+        _SPREAD[key] = df.repartition(target, *keys).checkpoint(eager=True)
+    return _SPREAD[key]
 
 
 def small_side(df: DataFrame, bound: int) -> DataFrame:
