@@ -424,3 +424,62 @@ WIDTH_QUARANTINE_SQL = (
     f"WHERE fd.record_kind = 'change' AND regexp_matches(c.line, '[^\\x00-\\x20]') "
     "AND length(c.line) - length(replace(c.line, '|', '')) + 1 <> fd.header_cols + 2 * fd.image_cols"
 )
+
+
+def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed: delivered files and lines, first and last landing, and the newest commit delivered.
+
+    ``last_commit_ts`` is the greatest cleansed commit time of the feed's valid
+    change records (null for extract feeds); comparing it with
+    ``last_landed_at`` shows how far behind the source a feed's landings run.
+    """
+    t = ld.LandingTables.load(spark, folder)
+    files = ld.delivered_files(t.landings).select("file_id", "feed_id", "landed_at")
+    lines = t.change_lines.unionByName(t.extract_lines).groupBy("file_id").agg(F.count("*").alias("n"))
+    per_feed = (
+        files.join(lines, "file_id", "left")
+        .groupBy("feed_id")
+        .agg(
+            F.count("*").alias("files"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("lines"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
+    )
+    commits = ld.valid_change_records(t).groupBy("feed_id").agg(F.max("commit_ts").alias("last_commit_ts"))
+    return t.feeds.select("feed_id").join(per_feed, "feed_id", "left").join(commits, "feed_id", "left").select(
+        "feed_id",
+        F.coalesce("files", F.lit(0)).cast("long").alias("files"),
+        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
+        "first_landed_at",
+        "last_landed_at",
+        "last_commit_ts",
+    )
+
+
+FEED_FRESHNESS_SQL = (
+    "WITH f AS (SELECT DISTINCT file_id, feed_id, landed_at FROM landings), "
+    "l AS (SELECT file_id, count(*) AS n FROM (SELECT file_id FROM change_lines UNION ALL SELECT file_id FROM extract_lines) GROUP BY 1), "
+    "p AS (SELECT feed_id, count(*) AS files, coalesce(sum(n), 0) AS lines, min(landed_at) AS first_landed_at, "
+    "max(landed_at) AS last_landed_at FROM f LEFT JOIN l USING (file_id) GROUP BY 1), "
+    f"c AS (SELECT feed_id, max(commit_ts) AS last_commit_ts FROM {VALID_CHANGE_RECORDS} GROUP BY 1) "
+    "SELECT feeds.feed_id, coalesce(p.files, 0) AS files, coalesce(p.lines, 0) AS lines, p.first_landed_at, p.last_landed_at, "
+    "c.last_commit_ts FROM feeds LEFT JOIN p USING (feed_id) LEFT JOIN c USING (feed_id)"
+)
+
+
+def unannounced_line_files(spark: SparkSession, folder: str) -> DataFrame:
+    """File ids that have lines in a line table but no landing notice: file_id, record_kind, lines."""
+    t = ld.LandingTables.load(spark, folder)
+    per_file = t.change_lines.groupBy("file_id").agg(F.count("*").alias("lines")).withColumn("record_kind", F.lit(ld.CHANGE))
+    per_file = per_file.unionByName(
+        t.extract_lines.groupBy("file_id").agg(F.count("*").alias("lines")).withColumn("record_kind", F.lit(ld.EXTRACT))
+    )
+    known = ld.small_side(ld.delivered_files(t.landings).select("file_id"), t.landing_bound())
+    return per_file.join(known, "file_id", "left_anti").select("file_id", "record_kind", "lines")
+
+
+UNANNOUNCED_LINE_FILES_SQL = (
+    "SELECT file_id, record_kind, lines FROM (SELECT file_id, 'change' AS record_kind, count(*) AS lines FROM change_lines GROUP BY 1 "
+    "UNION ALL SELECT file_id, 'extract', count(*) FROM extract_lines GROUP BY 1) WHERE file_id NOT IN (SELECT file_id FROM landings)"
+)

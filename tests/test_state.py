@@ -66,6 +66,7 @@ def write_zone(spark, folder: str, files) -> None:
     lines = [(f + 1, j + 1, line) for f, fl in enumerate(files) for j, line in enumerate(fl)]
     lines.append((1, len(files[0]) + 1, "   "))  # blank line
     lines.append((1, len(files[0]) + 2, "|".join(NAMES)))  # stray header line
+    lines.append((99, 1, files[0][0]))  # lines of a file that never got a landing notice
     spark.createDataFrame(lines, "file_id bigint, line_no int, line string").write.parquet(f"{folder}/change_lines.parquet")
     spark.createDataFrame([], "file_id bigint, line_no int, line string").write.parquet(f"{folder}/extract_lines.parquet")
 
@@ -229,3 +230,10 @@ def test_chain_resolution_cycles(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "d"), ("x", "y"), ("y", "x"), ("z", "x")], "src string, dst string")
     got = {r[0]: (r[1], r[2]) for r in resolve_chains(edges).collect()}
     assert got == {"a": ("d", 3), "b": ("d", 2), "c": ("d", 1), "x": (None, None), "y": (None, None), "z": (None, None)}
+
+
+def test_unannounced_files_are_reported(spark, feed):
+    from changeyard.plans.audits import unannounced_line_files
+
+    folder, _ = feed
+    assert [tuple(r) for r in unannounced_line_files(spark, folder).collect()] == [(99, "change", 1)]
