@@ -4,16 +4,17 @@ A record of width ``N`` is ``m`` header cells followed by a before image and
 an after image of ``k`` cells each (``N = m + 2k``). Two layouts are offered:
 
 ``midpoint``
-    What the classic normalization job computes: keep the header and every
-    cell from ``h = (N - 2) // 2`` on, and take key positions from the
-    *projected* row (start ``h`` for an insert, start ``m`` otherwise). With a
-    4-cell header this keeps three cells of the before image and picks key
-    cells that are generally not the image's key cells.
+    The established fingerprint scheme, kept so that existing fingerprints stay
+    comparable: keep the header and every cell from ``h = (N - 2) // 2`` on,
+    and take key positions from the *projected* row (start ``h`` for an
+    insert, start ``m`` otherwise). With a 4-cell header this keeps three cells
+    of the before image and picks key cells that are generally not the image's
+    key cells.
 
 ``aligned``
-    What that job means to do: keep the header and the after image, and take
-    the key from the after image for an insert and from the before image for
-    any other operation, so one entity keeps one fingerprint across I, U, D.
+    Keep the header and the after image, and take the key from the after image
+    for an insert and from the before image for any other operation, so one
+    entity keeps one fingerprint across I, U and D.
 
 All positions returned here are positions in the *input* row.
 """
