@@ -200,3 +200,24 @@ def test_preview_prints_and_limits(spark, capsys):
     assert head.count() == 20
     out = capsys.readouterr().out
     assert "root" in out and "x" * 40 in out
+
+
+def test_awkward_sidecar_names_survive(spark, workdir):
+    d = os.path.join(workdir, "awk", "in1")
+    write_file(os.path.join(d, "meta.dat"), "seq, op, a.b, c d, e, f\n")
+    write_file(os.path.join(d, "f.csv"), "1,U,x,y,z,w\n")
+    df = mono.monolith_rows(spark, [d])
+    assert [r[0] for r in df.collect()] == ["1|U|x|y|z|w|f.csv"]  # six names: the split is at position 2
+    scan = files.scan_named_csv(spark, [d], mono.sidecar_schema(spark, d), sidecar_name="meta.dat")
+    assert scan.select("`a.b`", "`c d`").first() == ("x", "y")
+
+
+def test_missing_directory_fails(spark, workdir):
+    with pytest.raises(Exception):
+        files.scan_raw_delimited(spark, [os.path.join(workdir, "nowhere")], 14).collect()
+
+
+def test_named_schema_rejects_bad_names():
+    for names in (["a", ""], ["a", "a"], ["a", "fileName"]):
+        with pytest.raises(ValueError):
+            files.named_schema(names)
