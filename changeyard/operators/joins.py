@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows of a side we are willing to ship to every executor.
-# A landing log holds about one row per delivered file, so this covers some
-# two million files; beyond it the join falls back to a shuffle join.
-MAX_BROADCAST_ROWS = 2_000_000
+# Upper bound on rows of a side we are willing to ship to every executor. The
+# sides broadcast here are per-file metadata of a few numeric columns (about
+# 50 bytes a row), so this caps a broadcast near 50 MB; a landing log holds one
+# row per delivered file, and beyond a million files the join falls back to a
+# shuffle join.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

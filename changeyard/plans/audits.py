@@ -216,7 +216,7 @@ FILE_CHANGE_SUMMARY_SQL = (
 
 def _all_lines(t: ld.LandingTables) -> DataFrame:
     """Change and extract lines of delivered files, with the feed's delimiter, width and directory."""
-    files = ld.files_with_feed(t).select("file_id", "feed_id", "dir", "record_kind", "delimiter", "W")
+    files = ld.files_with_feed(t).select("file_id", "feed_id", "record_kind", "delimiter", "W")
     lines = t.change_lines.unionByName(t.extract_lines)
     return ld.lines_of(lines, files, t.landing_bound())
 
@@ -298,8 +298,10 @@ def stray_header_rows(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise(names_of(F.col("body"), COLUMN_LIST))
         .alias("names"),
     ).select("dir", F.transform("names", tx.trim_spaces).alias("names"))
-    files = ld.files_with_feed(t).select("file_id", "feed_id", "dir", "delimiter").join(ld.small_side(names, len(t.sidecar_settings())), "dir")
+    files = ld.files_with_feed(t).select("file_id", "feed_id", "dir", "delimiter")
     lines = ld.lines_of(t.change_lines.unionByName(t.extract_lines), files, t.landing_bound())
+    # Name lists are joined per directory (one small row each), not copied onto every file.
+    lines = lines.join(ld.small_side(names, len(t.sidecar_settings())), "dir")
     first = tx.trim_spaces(_first_cell())
     cells = F.when(F.col("delimiter") == "|", F.split("line", r"\|", -1)).otherwise(F.split("line", ",", -1))
     is_header = (first == F.get(F.col("names"), F.lit(0))) & (

@@ -205,7 +205,8 @@ def lines_of(lines: DataFrame, files: DataFrame, bound: int | None = None) -> Da
 
 def change_records(t: LandingTables, feed_ids: list[int] | None = None) -> DataFrame:
     """Lines of change-feed files with their raw cells (``cells``: the line split at every ``|``)."""
-    recs = lines_of(t.change_lines, files_with_feed(t, CHANGE, feed_ids), t.landing_bound())
+    files = files_with_feed(t, CHANGE, feed_ids).select("file_id", "feed_id", "landed_at", "W", "m", "k", "key_cols")
+    recs = lines_of(t.change_lines, files, t.landing_bound())
     return recs.withColumn("cells", split_cells(F.col("line"), "|"))
 
 
