@@ -171,10 +171,19 @@ def late_changes(spark: SparkSession, folder: str) -> DataFrame:
     t = ld.LandingTables.load(spark, folder)
     recs = ld.valid_change_records(t)
     per_file = recs.groupBy("feed_id", "file_id", "landed_at").agg(F.max("commit_ts").alias("file_max"))
-    # One row per file: the running maximum over strictly earlier landings of the feed.
-    landed = F.unix_micros("landed_at")
-    earlier = Window.partitionBy("feed_id").orderBy(landed).rangeBetween(Window.unboundedPreceding, -1)
-    prior = per_file.select("file_id", F.max("file_max").over(earlier).alias("prior_max"))
+    # The maximum over strictly earlier landings of the feed, in two levels so
+    # that no task holds all files of a feed: within the landing day, then over
+    # the maxima of earlier days.
+    per_file = per_file.withColumn("day", F.to_date("landed_at")).withColumn("t", F.unix_micros("landed_at"))
+    same_day = Window.partitionBy("feed_id", "day").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+    per_day = per_file.groupBy("feed_id", "day").agg(F.max("file_max").alias("day_max"))
+    earlier_days = Window.partitionBy("feed_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_day.select("feed_id", "day", F.max("day_max").over(earlier_days).alias("before_day"))
+    prior = (
+        per_file.select("feed_id", "day", "file_id", F.max("file_max").over(same_day).alias("in_day"))
+        .join(before, ["feed_id", "day"])
+        .select("file_id", F.greatest("in_day", "before_day").alias("prior_max"))
+    )
     prior = ld.small_side(prior.filter(F.col("prior_max").isNotNull()), t.landing_bound())
     return (
         recs.join(prior, "file_id")

@@ -53,12 +53,19 @@ class LandingTables:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LandingTables:
-        """Read the five tables stored as ``{folder}/{name}.parquet``."""
+        """Read the five tables stored as ``{folder}/{name}.parquet``.
+
+        Metadata gathered from them is shared by every load of the same table
+        versions (same files, sizes and modification times) in this application.
+        """
 
         def read(name: str) -> DataFrame:
             return spark.read.parquet(f"{folder}/{name}.parquet")
 
-        return cls(read("feeds"), read("sidecars"), read("landings"), read("change_lines"), read("extract_lines"))
+        tables = [read(n) for n in ("feeds", "sidecars", "landings", "change_lines", "extract_lines")]
+        version = (spark.sparkContext.applicationId, tuple(_input_version(df)[1] for df in tables))
+        shared = _METADATA.setdefault(version, {})
+        return cls(*tables, _shared=shared)
 
     def with_landings(self, landings: DataFrame) -> LandingTables:
         """The same zone restricted to some landing notices (metadata and bounds are shared)."""
@@ -117,6 +124,8 @@ SPREAD_MAX_BYTES = 1 << 30
 
 # Re-chunked copies by input version (file paths, sizes and modification times).
 _SPREAD: dict[tuple, DataFrame] = {}
+# Metadata of loaded landing tables by table versions.
+_METADATA: dict[tuple, dict] = {}
 
 
 def _input_version(df: DataFrame) -> tuple[int, tuple]:
