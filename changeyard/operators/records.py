@@ -79,6 +79,9 @@ def normalize(
     cells = list(cells) if cells is not None else df.columns[: layout.width]
     if len(cells) != layout.width:
         raise ValueError(f"layout width {layout.width} does not match {len(cells)} cells")
+    missing = [cells[i] for i in layout.read_positions if cells[i] not in df.columns]
+    if missing:
+        raise ValueError(f"cells {missing[:5]} are needed by the layout but absent")
     cell = _cleansed_cells(cells, layout)
     out = [quoted(c) if isinstance(c, str) else c for c in carry]
     out += [cell[i].alias(cells[i]) for i in layout.kept_positions]

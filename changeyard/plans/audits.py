@@ -256,6 +256,34 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def emitted_rows(t: ld.LandingTables) -> DataFrame:
+    """Rows a normalization emits per file (``file_id``, ``rows``), counted on its actual output:
+    the change-feed normalization and the extract monolith."""
+    from changeyard.operators.records import flatten_monolith
+    from changeyard.plans.normalize import normalize_lines
+
+    parts = []
+    for feed_id, feed in sorted(t.feed_settings().items()):
+        if feed["record_kind"] == ld.CHANGE:
+            parts.append(normalize_lines(t, feed_id, "aligned").select("file_id"))
+        else:
+            names = [f"c{i}" for i in range(feed["W"])]
+            cells = ld.csv_lines(ld.feed_lines(t, feed_id), names)
+            parts.append(flatten_monolith(cells, columns=names, carry=["file_id"]).select("file_id"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("file_id").agg(F.count("*").alias("rows"))
+
+
+def reconcile_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconciliation per file, failing the load when emitted rows differ from ``records``."""
+    t = ld.LandingTables.load(spark, folder)
+    recon = load_reconciliation(spark, folder)
+    check_reconciliation(recon, emitted_rows(t))
+    return recon
+
+
 def check_reconciliation(reconciliation: DataFrame, emitted: DataFrame) -> None:
     """Fail the load when any file's emitted row count (``file_id``, ``rows``) differs from ``records``."""
     bad = (
@@ -419,6 +447,36 @@ def width_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     return malformed_lines(ld.LandingTables.load(spark, folder))
 
 
+def width_quarantine(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Split every change feed into well-formed and malformed lines and write both.
+
+    Well-formed lines (exactly W cells; header lines included) are normalized
+    with the aligned layout and written as CSV under ``good/feed_id=<id>``;
+    malformed lines go to ``quarantine`` as Parquet. Prints good and
+    quarantined counts per feed and returns the quarantined lines read back.
+    """
+    from changeyard.plans.normalize import normalize_lines
+    from changeyard.session import fresh_dir
+    from changeyard.sinks import sink_csv
+
+    t = ld.LandingTables.load(spark, folder)
+    out = out_dir or fresh_dir(spark, "width-quarantine")
+    report = width_report(t)
+    malformed = report.filter(F.col("cells") != F.col("expected"))
+    malformed.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    for feed_id, feed in sorted(t.feed_settings().items()):
+        if feed["record_kind"] != ld.CHANGE:
+            continue
+        good = ld.feed_lines(t, feed_id).filter(tx.delimiter_cell_count("line") == F.lit(feed["W"]))
+        sink_csv(normalize_lines(t, feed_id, "aligned", lines=good).drop("file_id"), f"{out}/good/feed_id={feed_id}")
+    counts = report.groupBy("feed_id").agg(
+        F.count_if(F.col("cells") == F.col("expected")).alias("good"),
+        F.count_if(F.col("cells") != F.col("expected")).alias("quarantined"),
+    )
+    counts.orderBy("feed_id").show(truncate=False)
+    return spark.read.parquet(f"{out}/quarantine")
+
+
 WIDTH_QUARANTINE_SQL = (
     "SELECT f.feed_id, c.file_id, c.line_no, CAST(length(c.line) - length(replace(c.line, '|', '')) + 1 AS INTEGER) AS cells, "
     "CAST(fd.header_cols + 2 * fd.image_cols AS INTEGER) AS expected, c.line FROM change_lines c "

@@ -288,10 +288,22 @@ def feed_lines(t: LandingTables, feed_id: int, non_blank: bool = True) -> DataFr
     return out
 
 
-def split_lines(lines: DataFrame, width: int, delimiter: str = "|", keep: tuple[str, ...] = ("file_id", "line_no")) -> DataFrame:
-    """``keep`` columns and raw cells ``_c0..`` of lines split at every delimiter (quotes not honoured)."""
+def split_lines(
+    lines: DataFrame,
+    width: int,
+    delimiter: str = "|",
+    keep: tuple[str, ...] = ("file_id", "line_no"),
+    positions: list[int] | None = None,
+) -> DataFrame:
+    """``keep`` columns and raw cells ``_c<i>`` of lines split at every delimiter (quotes not honoured).
+
+    All ``width`` cells by default, or only ``positions``. Cells are read with
+    one SQL projection, which stays cheap to build for records thousands of
+    cells wide.
+    """
     cells = lines.select(*keep, split_cells(F.col("line"), delimiter).alias("cells"))
-    return positional(cells, width, list(keep))
+    wanted = range(width) if positions is None else positions
+    return cells.selectExpr(*[f"`{k}`" for k in keep], *[f"nullif(get(cells, {i}), '') AS _c{i}" for i in wanted])
 
 
 def csv_schema_ddl(names: list[str]) -> str:
