@@ -15,7 +15,7 @@ from changeyard.functions.keys import composite_key
 from changeyard.operators import state as st
 from changeyard.plans.audits import _FIRST_DIR_NAMES_SQL
 from changeyard.plans.sqltext import VALID_CHANGE_RECORDS, ccell, clean
-from changeyard.session import checkpoint_dir
+from changeyard.session import checkpoint_dir, fresh_dir
 from changeyard.sources import landing as ld
 
 ACCT = 1
@@ -87,12 +87,24 @@ def present(state: DataFrame, names: list[str], with_txn: bool = True, with_hash
     return st.live(state).select(*cols)
 
 
-def current_state(spark: SparkSession, folder: str, feed_id: int = ACCT) -> DataFrame:
-    """Current row of every live key: the feed applied in order to an empty table."""
-    t = ld.LandingTables.load(spark, folder)
+def write_table(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Write ``df`` as Parquet with each file sorted by ``key`` (refusing an existing path); read it back."""
+    df.sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def current_state_rows(t: ld.LandingTables, feed_id: int = ACCT) -> DataFrame:
+    """Current row of every live key, not yet written."""
     return present(state_table(state_events(t, feed_id)), image_names(t, feed_id))
 
 
+def current_state(spark: SparkSession, folder: str, feed_id: int = ACCT, out_dir: str | None = None) -> DataFrame:
+    """Current row of every live key (the feed applied in order to an empty table), written as a table keyed by the key column."""
+    t = ld.LandingTables.load(spark, folder)
+    rows = current_state_rows(t, feed_id)
+    return write_table(rows, out_dir or fresh_dir(spark, "current-state"), rows.columns[0])
+
+
 def write_state(state: DataFrame, path: str) -> None:
     """Write a state table (tombstones included) clustered by key, refusing an existing path."""
     state.repartition("key").sortWithinPartitions("key").write.mode("errorifexists").parquet(path)
@@ -136,9 +148,14 @@ def state_as_of(spark: SparkSession, folder: str, at: str = "2026-03-20 00:00:00
     return present(state_table(state_events(t, feed_id, until=at)), image_names(t, feed_id), with_txn=False, with_hash=False)
 
 
-def change_history_scd2(spark: SparkSession, folder: str, feed_id: int = ACCT) -> DataFrame:
-    """Version history with validity intervals; repeated lines count once."""
-    t = ld.LandingTables.load(spark, folder)
+def change_history_scd2(spark: SparkSession, folder: str, feed_id: int = ACCT, out_dir: str | None = None) -> DataFrame:
+    """Version history with validity intervals, written as a table; repeated lines count once."""
+    rows = history_rows(ld.LandingTables.load(spark, folder), feed_id)
+    return write_table(rows, out_dir or fresh_dir(spark, "history"), rows.columns[0])
+
+
+def history_rows(t: ld.LandingTables, feed_id: int = ACCT) -> DataFrame:
+    """Version history rows, not yet written."""
     names = image_names(t, feed_id)
     changes = ordered_changes(t, feed_id)
     # Repeated lines count once: keep one copy of each line, the first in order.
@@ -220,10 +237,9 @@ def dedup_changes(spark: SparkSession, folder: str, feed_id: int = ACCT, out_dir
         "copies",
         "first_file_id",
     )
-    if out_dir is not None:
-        out.write.mode("errorifexists").parquet(out_dir)
-        return spark.read.parquet(out_dir)
-    return out
+    path = out_dir or fresh_dir(spark, "dedup-changes")
+    out.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _updates(t: ld.LandingTables) -> DataFrame:
