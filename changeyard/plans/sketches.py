@@ -44,7 +44,8 @@ def approx_distinct_keys_per_feed(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
-APPROX_DISTINCT_KEYS_PER_FEED_SQL = (
+# Exact counterparts of the estimates (DuckDB), to check them within their stated error.
+EXACT_DISTINCT_KEYS_PER_FEED_SQL = (
     f"SELECT feed_id, left(commit_ts, 10) AS day, count(DISTINCT {ALIGNED_KEY_TEXT}) AS approx_keys "
     f"FROM {VALID_CHANGE_RECORDS} GROUP BY ALL"
 )
@@ -68,7 +69,7 @@ def approx_heavy_hitter_keys(spark: SparkSession, folder: str) -> DataFrame:
     ).filter(F.col("approx_changes") >= F.col("n") * F.lit(cut)).drop("n")
 
 
-APPROX_HEAVY_HITTER_KEYS_SQL = (
+EXACT_HEAVY_HITTER_KEYS_SQL = (
     "SELECT feed_id, key_text, approx_changes FROM (SELECT feed_id, kt AS key_text, count(*) AS approx_changes, "
     f"sum(count(*)) OVER (PARTITION BY feed_id) AS n FROM (SELECT *, {ALIGNED_KEY_TEXT} AS kt FROM {VALID_CHANGE_RECORDS}) "
     "GROUP BY 1, 2) WHERE approx_changes >= 0.01 * n"

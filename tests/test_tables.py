@@ -60,7 +60,7 @@ def test_query_matches_sql(spark, data_dir, fn, sql):
 
 def test_distinct_key_estimates_within_error(spark, data_dir):
     got = {(r[0], r[1]): r[2] for r in sketches.approx_distinct_keys_per_feed(spark, data_dir).collect()}
-    _, exact = duck(data_dir, sketches.APPROX_DISTINCT_KEYS_PER_FEED_SQL)
+    _, exact = duck(data_dir, sketches.EXACT_DISTINCT_KEYS_PER_FEED_SQL)
     assert len(got) == len(exact)
     for feed, day, n in exact:
         est = got[(feed, day)]
