@@ -65,3 +65,24 @@ def test_dedup_stream_emits_each_record_once(spark, workdir):
     schema = StructType([StructField(n, StringType()) for n in [*NAMES[:4], *NAMES[6:], "pk_hash"]])
     rows = sinks.read_csv_back(spark, out, schema, keep_empty=True).collect()
     assert len(rows) == 3
+
+
+def test_windowed_counts_drop_records_later_than_the_watermark(spark, workdir):
+    src = os.path.join(workdir, "src4")
+    out, ckpt = new_path(workdir, "out4"), new_path(workdir, "ckpt4")
+    ts = "2026-03-01 {:02d}:10:00.000000"
+    # Made-up records: hour 1 twice, then hour 9 (moves the watermark to hour 7), then hour 2 (too late), then hour 20.
+    waves = [
+        {"a.csv": f'{ts.format(1)}|1|I|etl|||"K1"|"a"\n{ts.format(1)}|2|U|etl|"K1"|"a"|"K1"|"b"\n'},
+        {"b.csv": f'{ts.format(9)}|3|I|etl|||"K2"|"a"\n'},
+        {"c.csv": f'{ts.format(2)}|4|I|etl|||"K3"|"a"\n'},
+        {"d.csv": f'{ts.format(20)}|5|D|etl|"K2"|"a"||\n'},
+    ]
+    for wave in waves:
+        _land(src, wave)
+        q = jobs.change_counts_stream(spark, {1: ([src], 8, None)}, out, ckpt, lateness="6 hours", trigger=ONCE)
+        q.awaitTermination()
+    rows = sorted((r["hour"].hour, r["op_group"], r["records"]) for r in spark.read.parquet(out).collect())
+    # Hour 1 is closed and complete; the hour-2 record arrived after the watermark passed it and is dropped;
+    # hours 9 and 20 are still open (the watermark is at hour 14).
+    assert rows == [(1, "I", 1), (1, "U", 1), (9, "I", 1)]
