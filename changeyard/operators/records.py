@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeyard.functions.keys import composite_key, md5_fingerprint
-from changeyard.functions.text import cleanse_cell, cleanse_whitespace
+from changeyard.functions.text import cleanse_cell
 from changeyard.layout import Layout
 
 PK_HASH = "pk_hash"
@@ -40,11 +40,6 @@ def project_post_image(df: DataFrame, layout: Layout, cells: Sequence[str] | Non
     return df.select(*[quoted(c) for c in carry], *[quoted(cells[p]) for p in layout.kept_positions])
 
 
-def cleanse_whitespace_column(df: DataFrame, column: str, alias: str, carry: Sequence[str] = ()) -> DataFrame:
-    """Apply :func:`cleanse_whitespace` to one column."""
-    return df.select(*[quoted(c) for c in carry], cleanse_whitespace(quoted(column)).alias(alias))
-
-
 def cleanse_all_columns(df: DataFrame, columns: Sequence[str] | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Cleanse every cell, keeping names: quote and form-feed removal, then edge trimming of U+0000..U+0020."""
     columns = [c for c in df.columns if c not in carry] if columns is None else list(columns)

@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeyard.functions.keys import composite_key
 from changeyard.functions.text import cell_at, cleanse_cell, has_content, split_cells
 from changeyard.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
 
@@ -259,16 +258,6 @@ def aligned_key_text(op: Column | None = None) -> Column:
     return F.array_join(keys, "~", "null")
 
 
-def positional(df: DataFrame, width: int, keep: list[str], cells: str = "cells", clean: bool = False) -> DataFrame:
-    """Select ``keep`` columns and ``_c0 .. _c{width-1}`` from a split line."""
-    pick = clean_cell if clean else raw_cell
-    return df.select(*keep, *[pick(i, cells).alias(f"_c{i}") for i in range(width)])
-
-
-def key_of(cells: list[Column]) -> Column:
-    return composite_key(cells)
-
-
 def feed_row(t: LandingTables, feed_id: int) -> dict:
     """The feed's settings (one row of the small, fixed feed list)."""
     feeds = t.feed_settings()

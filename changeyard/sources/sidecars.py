@@ -45,11 +45,6 @@ def names_of(body: Column, kind: str) -> Column:
     raise ValueError(f"unknown sidecar kind {kind!r}")
 
 
-def kind_for(file_name: str) -> str:
-    """Sidecar format by name: ``.dat`` sidecars are header lines, others column lists."""
-    return HEADER if file_name.endswith(".dat") else COLUMN_LIST
-
-
 def sidecar_positions(sidecars: DataFrame, kind: str) -> DataFrame:
     """One row per name of every sidecar in a table of bodies: sidecar_id, position, name."""
     return sidecars.select(

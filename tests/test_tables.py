@@ -109,7 +109,7 @@ def _plan(df) -> str:
 
 
 def test_no_python_in_plans(spark, data_dir):
-    for fn in (record_queries.cleanse_all_columns, audits.file_change_summary, entity_state.current_state, keys_and_copies.hot_keys_top):
+    for fn in (record_queries.cleanse_all_columns, audits.file_change_summary, entity_state.change_sequence_anomalies, keys_and_copies.hot_keys_top):
         plan = _plan(fn(spark, data_dir))
         assert "PythonUDF" not in plan and "EvalPython" not in plan
 
@@ -120,5 +120,7 @@ def test_top_keys_limit_per_task_before_shuffle(spark, data_dir):
 
 
 def test_metadata_joins_are_broadcast(spark, data_dir):
-    plan = _plan(entity_state.current_state(spark, data_dir))
+    from changeyard.sources.landing import LandingTables
+
+    plan = _plan(entity_state.current_state_rows(LandingTables.load(spark, data_dir)))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
