@@ -144,8 +144,13 @@ COMMIT_TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def commit_time(commit_ts: F.Column) -> F.Column:
-    """Commit time text read as a UTC timestamp; null when it does not read."""
-    return F.try_to_timestamp(commit_ts, F.lit(COMMIT_TS_FORMAT))
+    """Commit time text read as a UTC timestamp, whatever the session time zone; null when it does not read."""
+    return F.try_to_timestamp(F.concat(commit_ts, F.lit("Z")), F.lit(COMMIT_TS_FORMAT + "X"))
+
+
+def utc_hour(ts: F.Column) -> F.Column:
+    """A timestamp truncated to its UTC hour, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
 
 
 def op_group(op: F.Column) -> F.Column:
@@ -156,7 +161,7 @@ def change_counts_by_feed_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Valid change records per feed, commit hour and operation group."""
     t = ld.LandingTables.load(spark, folder)
     recs = ld.valid_change_records(t)
-    hour = F.date_trunc("hour", commit_time(F.col("commit_ts")))
+    hour = utc_hour(commit_time(F.col("commit_ts")))
     return (
         recs.select("feed_id", hour.alias("hour"), op_group(F.col("op")).alias("op_group"))
         .filter(F.col("hour").isNotNull())

@@ -121,7 +121,7 @@ def incremental_upsert(
     """
     t = ld.LandingTables.load(spark, folder)
     base = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/state-{_uid()}"
-    c = F.to_timestamp(F.lit(cutoff))
+    c = F.to_timestamp(F.lit(cutoff + "Z"), "yyyy-MM-dd HH:mm:ssX")  # the cutoff is a UTC time
     early = _restrict_landings(t, F.col("landed_at") <= c)
     late = _restrict_landings(t, F.col("landed_at") > c)
     run1 = f"{base}/v1"
