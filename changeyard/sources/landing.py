@@ -62,7 +62,9 @@ class LandingTables:
             return spark.read.parquet(f"{folder}/{name}.parquet")
 
         tables = [read(n) for n in ("feeds", "sidecars", "landings", "change_lines", "extract_lines")]
-        version = (spark.sparkContext.applicationId, tuple(_input_version(df)[1] for df in tables))
+        # Keyed by the metadata tables only: listing the (large) line tables here would cost a
+        # status call per file on every load.
+        version = (spark.sparkContext.applicationId, folder, tuple(_input_version(df)[1] for df in tables[:3]))
         shared = _METADATA.setdefault(version, {})
         return cls(*tables, _shared=shared)
 
