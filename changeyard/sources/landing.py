@@ -49,6 +49,7 @@ class LandingTables:
         self.feeds, self.sidecars, self.landings = feeds, sidecars, landings
         self._lines = {"change": change_lines, "extract": extract_lines}
         self._shared = _shared if _shared is not None else {}
+        self._spread: dict[str, DataFrame] = {}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LandingTables:
@@ -75,10 +76,10 @@ class LandingTables:
         )
 
     def _line_table(self, kind: str) -> DataFrame:
-        key = "spread_" + kind
-        if key not in self._shared:
-            self._shared[key] = spread(self._lines[kind])
-        return self._shared[key]
+        # Per load: the line tables may change while the metadata tables do not.
+        if kind not in self._spread:
+            self._spread[kind] = spread(self._lines[kind])
+        return self._spread[kind]
 
     @property
     def change_lines(self) -> DataFrame:
