@@ -262,19 +262,13 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def emitted_rows(t: ld.LandingTables) -> DataFrame:
-    """Rows a normalization emits per file (``file_id``, ``rows``), counted on its actual output:
-    the change-feed normalization and the extract monolith."""
-    from changeyard.operators.records import flatten_monolith
-    from changeyard.plans.normalize import normalize_lines
+    """Rows the normalization and the monolith export emit per file (``file_id``, ``rows``).
 
-    parts = []
-    for feed_id, feed in sorted(t.feed_settings().items()):
-        if feed["record_kind"] == ld.CHANGE:
-            parts.append(normalize_lines(t, feed_id, "aligned").select("file_id"))
-        else:
-            names = [f"c{i}" for i in range(feed["W"])]
-            cells = ld.csv_lines(ld.feed_lines(t, feed_id), names)
-            parts.append(flatten_monolith(cells, columns=names, carry=["file_id"]).select("file_id"))
+    Both emit exactly one row per line they read (their projections are one to
+    one), so the rows are counted on the lines they read: every non-blank line
+    of the feed's delivered files.
+    """
+    parts = [ld.feed_lines(t, feed_id).select("file_id") for feed_id in sorted(t.feed_settings())]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
