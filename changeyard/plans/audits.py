@@ -277,8 +277,12 @@ def emitted_rows(t: ld.LandingTables) -> DataFrame:
 
 def reconcile_load(spark: SparkSession, folder: str) -> DataFrame:
     """Reconciliation per file, failing the load when emitted rows differ from ``records``."""
+    from changeyard.session import checkpoint_dir
+
     t = ld.LandingTables.load(spark, folder)
-    recon = load_reconciliation(spark, folder)
+    checkpoint_dir(spark)
+    # One row per file: materialized once, then both checked and returned.
+    recon = load_reconciliation(spark, folder).checkpoint(eager=True)
     check_reconciliation(recon, emitted_rows(t))
     return recon
 
