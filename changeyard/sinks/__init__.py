@@ -66,9 +66,6 @@ def sink_columnar(df: DataFrame, path: str, fmt: str = "parquet", single_file: b
 
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the data files (``part-*``) directly under an output folder."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(
-        st.getPath().getName() for st in fs.listStatus(hpath) if st.getPath().getName().startswith("part-")
-    )
+    from changeyard.sources.files import list_files
+
+    return [p.rsplit("/", 1)[-1] for p, _, _ in list_files(spark, path, glob="part-*")]

@@ -101,3 +101,23 @@ def source_file_column() -> F.Column:
 def with_source_file(df: DataFrame) -> DataFrame:
     """Append ``fileName``. Must be applied to a file scan, before any shuffle."""
     return df.select("*", source_file_column())
+
+
+def list_files(spark: SparkSession, paths: str | Iterable[str], glob: str | None = None) -> list[tuple[str, int, object]]:
+    """(path, length, modification time) of the data files under ``paths``, sorted by path.
+
+    Uses Spark's ``binaryFile`` source with only metadata columns selected, so
+    file contents are not read; files whose names start with ``_`` or ``.``
+    are skipped, as every Spark file source does. Meant for small listings
+    (metadata tables, output folders): the result is collected.
+    """
+    reader = spark.read.format("binaryFile")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    try:
+        rows = reader.load(_as_list(paths)).select("path", "length", "modificationTime").collect()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return []
+        raise
+    return sorted((r["path"], r["length"], r["modificationTime"]) for r in rows)

@@ -64,8 +64,11 @@ class LandingTables:
 
         tables = [read(n) for n in ("feeds", "sidecars", "landings", "change_lines", "extract_lines")]
         # Keyed by the metadata tables only: listing the (large) line tables here would cost a
-        # status call per file on every load.
-        version = (spark.sparkContext.applicationId, folder, tuple(_input_version(df)[1] for df in tables[:3]))
+        # listing of every file on every load.
+        from changeyard.sources.files import list_files
+
+        metadata_files = [f for df in tables[:3] for f in df.inputFiles()]
+        version = (spark.sparkContext.applicationId, folder, tuple(list_files(spark, metadata_files)))
         shared = _METADATA.setdefault(version, {})
         return cls(*tables, _shared=shared)
 
@@ -131,16 +134,11 @@ _METADATA: dict[tuple, dict] = {}
 
 
 def _input_version(df: DataFrame) -> tuple[int, tuple]:
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total, parts = 0, []
-    for f in sorted(df.inputFiles()):
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        st = p.getFileSystem(conf).getFileStatus(p)
-        total += st.getLen()
-        parts.append((f, st.getLen(), st.getModificationTime()))
-    return total, tuple(parts)
+    """Total size and (path, length, modification time) of a table's files."""
+    from changeyard.sources.files import list_files
+
+    listed = list_files(df.sparkSession, df.inputFiles())
+    return sum(length for _, length, _ in listed), tuple(listed)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -179,20 +179,22 @@ def stream_events(lines: DataFrame, width: int, header_cols: int = 4, key_cols:
 
 
 def latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    """Highest committed version number of a versioned state table (optionally below ``before``)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    best = None
-    for stat in fs.listStatus(path):
-        name = stat.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(stat.getPath(), "_SUCCESS")):
-            v = int(name[2:])
-            if (before is None or v < before) and (best is None or v > best):
-                best = v
-    return best
+    """Highest committed version number of a versioned state table (optionally below ``before``).
+
+    A version counts once its data files are in place; Spark's output
+    committer moves them there only when the write job commits.
+    """
+    import re
+
+    from changeyard.sources.files import list_files
+
+    versions = set()
+    for path, _, _ in list_files(spark, f"{table.rstrip('/')}/v=*", glob="part-*"):
+        m = re.search(r"/v=(\d+)/[^/]+$", path)
+        if m:
+            versions.add(int(m.group(1)))
+    eligible = [v for v in versions if before is None or v < before]
+    return max(eligible) if eligible else None
 
 
 def current_state_stream(
