@@ -111,3 +111,22 @@ def uri_encode_name(raw_name: Column | str) -> Column:
 def trim_spaces(c: Column | str) -> Column:
     """Strip spaces (U+0020 only) from both ends."""
     return F.btrim(_col(c), F.lit(" "))
+
+
+def sql_ident(name: str) -> str:
+    """A column name quoted for Spark SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_chars(chars: str) -> str:
+    return "".join("\\u%04x" % ord(ch) for ch in chars)
+
+
+def cleanse_cell_sql(expr: str) -> str:
+    """:func:`cleanse_cell` as Spark SQL text over the SQL expression ``expr``.
+
+    The same expression tree, for projections over thousands of cells, where
+    building one SQL projection is several times cheaper than building as many
+    Column objects.
+    """
+    return f"btrim(translate({expr}, '{_sql_chars(DELETED)}', ''), '{_sql_chars(CONTROL_AND_SPACE)}')"

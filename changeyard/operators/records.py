@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeyard.functions.keys import composite_key, md5_fingerprint
-from changeyard.functions.text import cleanse_cell
+from changeyard.functions.keys import KEY_SEPARATOR, NULL_TEXT, composite_key, md5_fingerprint
+from changeyard.functions.text import cleanse_cell, cleanse_cell_sql, sql_ident
 from changeyard.layout import Layout
 
 PK_HASH = "pk_hash"
@@ -62,7 +62,7 @@ def normalize(
     df: DataFrame,
     layout: Layout,
     cells: Sequence[str] | None = None,
-    carry: Sequence[str | Column] = (),
+    carry: Sequence[str] = (),
     lineage: Column | None = None,
 ) -> DataFrame:
     """Kept cells cleansed, then the lineage column (if any), then ``pk_hash``.
@@ -70,6 +70,8 @@ def normalize(
     ``cells`` names the record's cells in input order (default: the first
     ``layout.width`` columns). The key cells are cleansed before hashing, and
     in the aligned layout the before-image key is read before it is dropped.
+    The projection is built as one SQL select, which stays cheap for records
+    thousands of cells wide.
     """
     cells = list(cells) if cells is not None else df.columns[: layout.width]
     if len(cells) != layout.width:
@@ -77,13 +79,26 @@ def normalize(
     missing = [cells[i] for i in layout.read_positions if cells[i] not in df.columns]
     if missing:
         raise ValueError(f"cells {missing[:5]} are needed by the layout but absent")
-    cell = _cleansed_cells(cells, layout)
-    out = [quoted(c) if isinstance(c, str) else c for c in carry]
-    out += [cell[i].alias(cells[i]) for i in layout.kept_positions]
+    lineage_name = None
     if lineage is not None:
-        out.append(lineage)
-    out.append(md5_fingerprint(pk_key_text(layout, cell)).alias(PK_HASH))
-    return df.select(*out)
+        lineage_name = df.select(lineage).columns[0]
+        if lineage_name not in df.columns:
+            df = df.select("*", lineage)
+    cell = {i: cleanse_cell_sql(sql_ident(cells[i])) for i in layout.read_positions}
+
+    def key_sql(positions: list[int]) -> str:
+        return f"array_join(array({', '.join(cell[i] for i in positions)}), '{KEY_SEPARATOR}', '{NULL_TEXT}')"
+
+    key = (
+        f"CASE WHEN {cell[layout.op_index]} <=> 'I' THEN {key_sql(layout.insert_key_positions)} "
+        f"ELSE {key_sql(layout.other_key_positions)} END"
+    )
+    exprs = [sql_ident(c) for c in carry]
+    exprs += [f"{cell[i]} AS {sql_ident(cells[i])}" for i in layout.kept_positions]
+    if lineage_name is not None:
+        exprs.append(sql_ident(lineage_name))
+    exprs.append(f"md5({key}) AS {PK_HASH}")
+    return df.selectExpr(*exprs)
 
 
 def with_pk_hash(df: DataFrame, layout: Layout, cells: Sequence[str] | None = None, carry: Sequence[str] = ()) -> DataFrame:

@@ -29,11 +29,15 @@ def py_cleanse_cell(v):
 @given(st.lists(st.one_of(st.none(), TEXT), min_size=50, max_size=200))
 def test_cleansing_matches_rule(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    rows = df.select(tx.cleanse_whitespace("v"), tx.cleanse_cell("v"), tx.cleanse_cell(tx.cleanse_cell("v"))).collect()
-    for v, (w, c, cc) in zip(values, rows):
+    rows = df.select(
+        tx.cleanse_whitespace("v"), tx.cleanse_cell("v"), tx.cleanse_cell(tx.cleanse_cell("v")),
+        F.expr(tx.cleanse_cell_sql("v")),
+    ).collect()
+    for v, (w, c, cc, sql) in zip(values, rows):
         assert w == py_cleanse_whitespace(v)
         assert c == py_cleanse_cell(v)
         assert cc == c
+        assert sql == c
 
 
 @settings(max_examples=5, deadline=None)
