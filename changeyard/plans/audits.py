@@ -249,7 +249,7 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(~blank & (_cell_count() != F.col("W"))).alias("malformed"),
         F.count_if(~blank & tx.trim_spaces(_first_cell()).isin(*ld.HEADER_MARKERS)).alias("headers"),
     )
-    files = ld.delivered_files(t.landings).select("file_id", "feed_id", "file_name")
+    files = t.delivered().select("file_id", "feed_id", "file_name")
     out = files.join(per_file, "file_id", "left").select(
         "file_id",
         "feed_id",
@@ -497,7 +497,7 @@ def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
     ``last_landed_at`` shows how far behind the source a feed's landings run.
     """
     t = ld.LandingTables.load(spark, folder)
-    files = ld.delivered_files(t.landings).select("file_id", "feed_id", "landed_at")
+    files = t.delivered().select("file_id", "feed_id", "landed_at")
     lines = t.change_lines.unionByName(t.extract_lines).groupBy("file_id").agg(F.count("*").alias("n"))
     per_feed = (
         files.join(lines, "file_id", "left")
@@ -538,7 +538,7 @@ def unannounced_line_files(spark: SparkSession, folder: str) -> DataFrame:
     per_file = per_file.unionByName(
         t.extract_lines.groupBy("file_id").agg(F.count("*").alias("lines")).withColumn("record_kind", F.lit(ld.EXTRACT))
     )
-    known = ld.small_side(ld.delivered_files(t.landings).select("file_id"), t.landing_bound())
+    known = ld.small_side(t.delivered().select("file_id"), t.landing_bound())
     return per_file.join(known, "file_id", "left_anti").select("file_id", "record_kind", "lines")
 
 

@@ -20,7 +20,7 @@ from changeyard.sources import landing as ld
 def duplicate_change_records(spark: SparkSession, folder: str) -> DataFrame:
     """Change lines occurring more than once in a feed (byte-equal text): copies and files holding them."""
     t = ld.LandingTables.load(spark, folder)
-    files = ld.delivered_files(t.landings).select("file_id", "feed_id")
+    files = t.delivered().select("file_id", "feed_id")
     lines = ld.lines_of(t.change_lines.filter(tx.has_content("line")), files, t.landing_bound())
     # Per (feed, line, file) first, so the distinct-file count needs no second pass over lines.
     per_file = lines.groupBy("feed_id", "line", "file_id").agg(F.count("*").alias("n"))
@@ -48,7 +48,7 @@ def replayed_files(spark: SparkSession, folder: str) -> DataFrame:
     group's original, so a hash collision cannot produce a false match.
     """
     t = ld.LandingTables.load(spark, folder)
-    files = ld.delivered_files(t.landings).select("file_id", "feed_id", "landed_at")
+    files = t.delivered().select("file_id", "feed_id", "landed_at")
     lines = t.change_lines.unionByName(t.extract_lines)
     h1 = F.xxhash64("line_no", "line").cast("decimal(38,0)")
     h2 = F.xxhash64("line", "line_no", F.lit(17)).cast("decimal(38,0)")

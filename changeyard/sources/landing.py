@@ -73,10 +73,22 @@ class LandingTables:
         return cls(*tables, _shared=shared)
 
     def with_landings(self, landings: DataFrame) -> LandingTables:
-        """The same zone restricted to some landing notices (metadata and bounds are shared)."""
-        return LandingTables(
-            self.feeds, self.sidecars, landings, self._lines["change"], self._lines["extract"], self._shared
-        )
+        """The same zone restricted to some landing notices (feed metadata and bounds are shared)."""
+        shared = {k: v for k, v in self._shared.items() if k != "delivered"}
+        return LandingTables(self.feeds, self.sidecars, landings, self._lines["change"], self._lines["extract"], shared)
+
+    def delivered(self) -> DataFrame:
+        """One row per delivered file (see :func:`delivered_files`), materialized once per landing-log version.
+
+        The table has one row per file; it is checkpointed to the shared folder
+        so later queries read it instead of re-aggregating the landing log.
+        """
+        if "delivered" not in self._shared:
+            from changeyard.session import checkpoint_dir
+
+            checkpoint_dir(self.landings.sparkSession)
+            self._shared["delivered"] = delivered_files(self.landings).checkpoint(eager=True)
+        return self._shared["delivered"]
 
     def _line_table(self, kind: str) -> DataFrame:
         # Per load: the line tables may change while the metadata tables do not.
@@ -198,7 +210,7 @@ def files_with_feed(t: LandingTables, kind: str | None = None, feed_ids: list[in
         shapes = shapes.filter(F.col("record_kind") == kind)
     if feed_ids is not None:
         shapes = shapes.filter(F.col("feed_id").isin(list(feed_ids)))
-    files = delivered_files(t.landings).select("file_id", "feed_id", "landed_at", "dir", "file_name")
+    files = t.delivered().select("file_id", "feed_id", "landed_at", "dir", "file_name")
     return files.join(small_side(shapes, len(t.feed_settings())), "feed_id")
 
 
@@ -271,7 +283,7 @@ def feed_lines(t: LandingTables, feed_id: int, non_blank: bool = True) -> DataFr
     """Lines (file_id, line_no, line) of a feed's delivered files; blank lines dropped by default."""
     kind = feed_row(t, feed_id)["record_kind"]
     lines = t.change_lines if kind == CHANGE else t.extract_lines
-    files = delivered_files(t.landings).filter(F.col("feed_id") == feed_id).select("file_id")
+    files = t.delivered().filter(F.col("feed_id") == feed_id).select("file_id")
     out = lines.join(small_side(files, t.landing_bound()), "file_id", "left_semi")
     if non_blank:
         out = out.filter(has_content(F.col("line")))
