@@ -240,7 +240,11 @@ def _first_cell() -> F.Column:
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file: lines, blank lines, records to emit, malformed lines and header lines."""
-    t = ld.LandingTables.load(spark, folder)
+    return reconciliation(ld.LandingTables.load(spark, folder))
+
+
+def reconciliation(t: ld.LandingTables) -> DataFrame:
+    """:func:`load_reconciliation` over loaded tables."""
     lines = _all_lines(t)
     blank = ~tx.has_content("line")
     per_file = lines.groupBy("file_id").agg(
@@ -282,7 +286,7 @@ def reconcile_load(spark: SparkSession, folder: str) -> DataFrame:
     t = ld.LandingTables.load(spark, folder)
     checkpoint_dir(spark)
     # One row per file: materialized once, then both checked and returned.
-    recon = load_reconciliation(spark, folder).checkpoint(eager=True)
+    recon = reconciliation(t).checkpoint(eager=True)
     check_reconciliation(recon, emitted_rows(t))
     return recon
 

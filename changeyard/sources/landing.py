@@ -22,6 +22,16 @@ from pyspark.sql import functions as F
 from changeyard.functions.text import cell_at, cleanse_cell, has_content, split_cells
 from changeyard.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
 
+# Declared schemas of the landing tables (reading with them skips schema inference).
+TABLE_SCHEMAS = {
+    "feeds": "feed_id bigint, source_table string, record_kind string, delimiter string, header_cols int, "
+    "image_cols int, key_cols int, dirs array<string>, sidecar_name string",
+    "sidecars": "sidecar_id bigint, feed_id bigint, dir string, file_name string, body string",
+    "landings": "file_id bigint, feed_id bigint, dir string, file_name string, landed_at timestamp",
+    "change_lines": "file_id bigint, line_no int, line string",
+    "extract_lines": "file_id bigint, line_no int, line string",
+}
+
 CHANGE = "change"
 EXTRACT = "extract"
 HEADER_MARKERS = ("commit_ts", "seq")
@@ -60,7 +70,7 @@ class LandingTables:
         """
 
         def read(name: str) -> DataFrame:
-            return spark.read.parquet(f"{folder}/{name}.parquet")
+            return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
         tables = [read(n) for n in ("feeds", "sidecars", "landings", "change_lines", "extract_lines")]
         # Keyed by the metadata tables only: listing the (large) line tables here would cost a
