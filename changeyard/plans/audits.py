@@ -403,7 +403,7 @@ def _first_dir_names(t: ld.LandingTables) -> DataFrame:
 
 
 _CLEANSED_LIST = "list_transform(cells, lambda c: " + clean("nullif(c, '')") + ")"
-_FIRST_DIR_NAMES_SQL = (
+FIRST_DIR_NAMES_SQL = (
     f"(SELECT fd.feed_id, n.position, trim(n.name) AS name FROM {_ALL_NAMES_SQL} n JOIN sidecars s USING (sidecar_id) "
     "JOIN feeds fd ON fd.feed_id = s.feed_id AND fd.dirs[1] = s.dir)"
 )
@@ -412,7 +412,7 @@ CELL_NULL_PROFILE_SQL = (
     "(SELECT feed_id, position, count(*) AS records, count(*) FILTER (WHERE v IS NULL) AS nulls, "
     "count(*) FILTER (WHERE v = '') AS empties FROM (SELECT feed_id, "
     f"unnest({_CLEANSED_LIST}) AS v, unnest(generate_series(0, len(cells) - 1)) AS position "
-    f"FROM {VALID_CHANGE_RECORDS}) GROUP BY ALL) p LEFT JOIN {_FIRST_DIR_NAMES_SQL} n USING (feed_id, position)"
+    f"FROM {VALID_CHANGE_RECORDS}) GROUP BY ALL) p LEFT JOIN {FIRST_DIR_NAMES_SQL} n USING (feed_id, position)"
 )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from changeyard.functions.keys import composite_key
 from changeyard.operators import state as st
-from changeyard.plans.audits import _FIRST_DIR_NAMES_SQL
+from changeyard.plans.audits import FIRST_DIR_NAMES_SQL
 from changeyard.plans.sqltext import VALID_CHANGE_RECORDS, ccell, clean
 from changeyard.session import checkpoint_dir, fresh_dir
 from changeyard.sources import landing as ld
@@ -380,7 +380,7 @@ NOOP_UPDATES_SQL = (
 )
 _NAMES = (
     "n AS (SELECT f.feed_id, list(name ORDER BY position)[f.header_cols + f.image_cols + 1 : f.header_cols + 2 * f.image_cols] AS names "
-    f"FROM {_FIRST_DIR_NAMES_SQL} x JOIN feeds f USING (feed_id) WHERE f.record_kind = 'change' "
+    f"FROM {FIRST_DIR_NAMES_SQL} x JOIN feeds f USING (feed_id) WHERE f.record_kind = 'change' "
     "GROUP BY f.feed_id, f.header_cols, f.image_cols)"
 )
 CHANGED_COLUMNS_PER_UPDATE_SQL = (
