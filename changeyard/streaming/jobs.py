@@ -9,7 +9,8 @@ continuously or as an incremental batch (``availableNow``).
 
 * :func:`normalize_stream` and :func:`monolith_stream` are stateless per file;
 * :func:`dedup_stream` keeps every distinct record seen in the state store;
-* :func:`current_state_stream` merges each micro-batch into a versioned state
+* :func:`current_state_stream` keeps each key's latest event in the state
+  store and writes each micro-batch's touched keys into a versioned state
   table inside ``foreachBatch``; a retried batch rewrites the same version;
 * :func:`change_counts_stream` counts per feed and commit hour under a
   watermark, so records arriving later than the allowed lateness are dropped.
@@ -208,25 +209,38 @@ def current_state_stream(
     sidecar_name: str | None = "meta.csv",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Merge every micro-batch of change files into the state table under ``table``.
-
-    Version ``v=N`` holds the state after batch ``N``: the previous committed
-    version's last events per key merged with the batch's events. A batch
-    replayed after a failure rewrites its own version from the same inputs,
-    so the table is exactly-once whatever the batch boundaries.
+    """Maintain the state table under ``table`` from a stream of change files.
+
+    The latest event of every key is a streaming aggregation (a ``max`` over
+    the order struct), kept incrementally in the checkpointed state store; in
+    update mode each micro-batch yields only the keys it touched, with their
+    latest event over all history. ``foreachBatch`` then writes version
+    ``v=N``: the previous committed version without those keys, plus their new
+    rows. The touched keys are broadcast after a size check, so the previous
+    version is filtered map-side and never shuffled. A batch replayed after a
+    failure rewrites its own version from the same inputs.
     """
+    from changeyard.operators.joins import bounded_broadcast
+
     events = stream_events(_line_stream(spark, dirs, sidecar_name), width, header_cols, key_cols)
+    latest = st.latest_per_key(events, STATE_PAYLOAD)
+    cols = ["key", "ord", "kind", *STATE_PAYLOAD]
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merge(touched: DataFrame, batch_id: int) -> None:
         prev = latest_version(spark, table, before=batch_id)
-        cols = ["key", "ord", "kind", *STATE_PAYLOAD]
-        if prev is None:
-            merged = st.latest_per_key(batch.select(*cols), STATE_PAYLOAD)
-        else:
-            merged = st.merge_state(spark.read.parquet(f"{table}/v={prev}"), batch.select(*cols), STATE_PAYLOAD)
-        merged.repartition("key").sortWithinPartitions("key").write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-
-    w = events.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+        # The batch is read twice (size check, write); keep it rather than recompute the aggregation.
+        fresh = touched.select(*cols).persist()
+        try:
+            out = fresh
+            if prev is not None:
+                keys = bounded_broadcast(fresh.select("key"))
+                kept = spark.read.parquet(f"{table}/v={prev}").select(*cols).join(keys, "key", "left_anti")
+                out = kept.unionByName(fresh)
+            out.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
+        finally:
+            fresh.unpersist()
+
+    w = latest.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     if trigger:
         w = w.trigger(**trigger)
     return w.start()
