@@ -72,9 +72,20 @@ def merge_state(state: DataFrame, events: DataFrame, payload: Sequence[str]) ->
     Because the state keeps each key's last event with its order, a late
     event (older order) never overwrites a newer row or revives a removed key,
     and merging batches in any grouping gives the same state.
+
+    Only the new events are aggregated; the old rows of the keys they touch are
+    fetched with a semi-join and merged with them, and every other old row is
+    kept as it is. When the touched keys fit a broadcast (checked by count) the
+    old state is filtered map-side and never shuffled.
     """
+    from changeyard.operators.joins import bounded_broadcast
+
     cols = ["key", "ord", "kind", *payload]
-    return latest_per_key(state.select(*cols).unionByName(events.select(*cols)), payload)
+    delta = latest_per_key(events.select(*cols), payload)
+    touched = bounded_broadcast(delta.select("key"))
+    old = state.select(*cols)
+    merged = latest_per_key(old.join(touched, "key", "left_semi").unionByName(delta), payload)
+    return old.join(touched, "key", "left_anti").unionByName(merged)
 
 
 def _bucket() -> Column:
