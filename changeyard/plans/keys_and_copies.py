@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeyard.functions import text as tx
-from changeyard.plans.sqltext import ALIGNED_KEY_TEXT, NON_BLANK, VALID_CHANGE_RECORDS, clean
+from changeyard.plans.sqltext import ALIGNED_KEY_TEXT, NON_BLANK, VALID_CHANGE_RECORDS, clean, image_key_text
 from changeyard.sources import landing as ld
 
 
@@ -257,3 +257,32 @@ HOT_KEYS_TOP_SQL = (
     "row_number() OVER (PARTITION BY feed_id ORDER BY count(*) DESC, kt) AS rank "
     f"FROM (SELECT *, {ALIGNED_KEY_TEXT} AS kt FROM {VALID_CHANGE_RECORDS}) GROUP BY feed_id, kt) WHERE rank <= {TOP_KEYS}"
 )
+
+
+def pk_hash_migration_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Per change feed: each aligned key hash with the midpoint hashes its records were written under.
+
+    A consumer holding fingerprints made with the midpoint layout can translate
+    them to the aligned layout with this table; ``records`` counts the valid
+    records behind each pair (repeats counted).
+    """
+    t = ld.LandingTables.load(spark, folder)
+    recs = ld.valid_change_records(t).select(
+        "feed_id",
+        F.md5(ld.aligned_key_text()).alias("aligned_hash"),
+        F.md5(ld.midpoint_key_text()).alias("midpoint_hash"),
+    ).filter(F.col("midpoint_hash").isNotNull())
+    return recs.groupBy("feed_id", "aligned_hash", "midpoint_hash").agg(F.count("*").alias("records"))
+
+
+def _midpoint_key_sql() -> str:
+    h = "((W - 2) // 2)"
+    return (
+        f"CASE WHEN op = 'I' THEN {image_key_text(f'2 * {h} - m')} ELSE {image_key_text(h)} END"
+    )
+
+
+PK_HASH_MIGRATION_MAP_SQL = (
+    f"SELECT feed_id, md5({ALIGNED_KEY_TEXT}) AS aligned_hash, md5({_midpoint_key_sql()}) AS midpoint_hash, count(*) AS records "
+    f"FROM {VALID_CHANGE_RECORDS} WHERE (W - 2) // 2 >= m AND (W - 2) // 2 + key_cols <= m + W - (W - 2) // 2 GROUP BY ALL"
+)

@@ -272,6 +272,28 @@ def image_cells(image: str, count: Column | int | None = None) -> Column:
     return F.transform(F.slice(F.col("cells"), start + 1, length), lambda c: cleanse_cell(F.nullif(c, F.lit(""))))
 
 
+def midpoint_key_text(op: Column | None = None) -> Column:
+    """Key text of the midpoint layout, from each record's feed shape (see :class:`changeyard.layout.Layout`).
+
+    With ``h = (W - 2) div 2`` the kept row is the header then input cells
+    from ``h`` on; its projected key start is ``h`` for an insert (input cell
+    ``2h - m``) and ``m`` otherwise (input cell ``h``). Null for a feed whose
+    shape has no midpoint layout (header and tail overlap, or the key runs
+    past the kept cells).
+    """
+    op = F.col("op") if op is None else op
+    h = F.floor((F.col("W") - 2) / 2).cast("int")
+    ins_start, other_start = 2 * h - F.col("m"), h
+    kept = F.col("m") + F.col("W") - h
+
+    def cells(start: Column) -> Column:
+        return F.transform(F.slice(F.col("cells"), start + 1, F.col("key_cols")), lambda c: cleanse_cell(F.nullif(c, F.lit(""))))
+
+    valid = (h >= F.col("m")) & (h + F.col("key_cols") <= kept)
+    keys = F.when(op.eqNullSafe(F.lit("I")), cells(ins_start)).otherwise(cells(other_start))
+    return F.when(valid, F.array_join(keys, "~", "null"))
+
+
 def aligned_key_text(op: Column | None = None) -> Column:
     """Key text of the aligned layout: the after image's key if the op is exactly ``I``, else the before image's."""
     op = F.col("op") if op is None else op

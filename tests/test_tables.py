@@ -124,3 +124,20 @@ def test_metadata_joins_are_broadcast(spark, data_dir):
 
     plan = _plan(entity_state.current_state_rows(LandingTables.load(spark, data_dir)))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_migration_map_agrees_with_per_record_hashes(spark, data_dir):
+    mapping = keys_and_copies.pk_hash_migration_map(spark, data_dir).collect()
+    acct = Counter({(r["aligned_hash"], r["midpoint_hash"]): r["records"] for r in mapping if r["feed_id"] == 1})
+    from changeyard.sources.landing import LandingTables, valid_change_records
+
+    t = LandingTables.load(spark, data_dir)
+    valid = {(r[0], r[1]) for r in valid_change_records(t).select("file_id", "line_no").collect()}
+    diff = [r for r in record_queries.pk_hash_layout_diff(spark, data_dir).collect() if (r["file_id"], r["line_no"]) in valid]
+    assert acct == Counter((r["aligned_hash"], r["midpoint_hash"]) for r in diff)
+    pref_mid = Counter()
+    for r in mapping:
+        if r["feed_id"] == 3:
+            pref_mid[r["midpoint_hash"]] += r["records"]
+    pref = [r for r in record_queries.with_pk_hash(spark, data_dir).collect() if (r["file_id"], r["line_no"]) in valid]
+    assert pref_mid == Counter(r["pk_hash"] for r in pref)
