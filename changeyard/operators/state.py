@@ -92,6 +92,16 @@ def _bucket() -> Column:
     return F.substring(F.col("ord.commit_ts"), 1, BUCKET_CHARS)
 
 
+def bucketed(events: DataFrame) -> DataFrame:
+    """Events with their bucket ``_b``, hash-partitioned on (key, bucket).
+
+    Operators that group by (key, bucket, ...) or window over (key, bucket),
+    such as a deduplication followed by :func:`neighbour`, then share this
+    one shuffle.
+    """
+    return events.withColumn("_b", _bucket()).repartition("key", "_b")
+
+
 def neighbour(events: DataFrame, value: Column, name: str, direction: str) -> DataFrame:
     """Add ``name``: ``value`` of the next (``lead``) or previous (``lag``) event of the same key.
 
@@ -105,7 +115,8 @@ def neighbour(events: DataFrame, value: Column, name: str, direction: str) -> Da
     """
     if direction not in ("lead", "lag"):
         raise ValueError("direction is lead or lag")
-    df = events.withColumn("_b", _bucket()).withColumn("_v", value)
+    df = events if "_b" in events.columns else events.withColumn("_b", _bucket())
+    df = df.withColumn("_v", value)
     inner = Window.partitionBy("key", "_b").orderBy("ord")
     fwd, back = F.lead(F.lit(1)).over(inner).isNull(), F.lag(F.lit(1)).over(inner).isNull()
     if direction == "lead":

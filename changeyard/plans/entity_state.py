@@ -160,7 +160,8 @@ def history_rows(t: ld.LandingTables, feed_id: int = ACCT) -> DataFrame:
     changes = ordered_changes(t, feed_id)
     # Repeated lines count once: keep one copy of each line, the first in order.
     changes = changes.withColumn("ord", F.struct("ord.commit_ts", "ord.txn_id", "ord.line"))
-    events = st.change_events(changes, _PAYLOAD).dropDuplicates(["key", "kind", "ord"])
+    # One shuffle on (key, bucket) serves both the dedup and the neighbour window.
+    events = st.bucketed(st.change_events(changes, _PAYLOAD)).dropDuplicates(["key", "_b", "kind", "ord"])
     with_next = st.neighbour(events, F.col("ord.commit_ts"), "valid_to", "lead")
     versions = with_next.filter(F.col("kind") == st.SET)
     return versions.select(
