@@ -15,9 +15,9 @@ holds a third of all events:
   order, an aggregate Spark computes partially on the map side;
 * the neighbour of an event in its key's order (next or previous event) is
   computed in two levels: within (key, time bucket) by a window, and across
-  buckets from one summary row per (key, bucket). The bucket is a prefix of
-  the commit time text, which is monotone in the order, so a hot key is
-  spread over as many tasks as it has busy seconds.
+  buckets by a window over each bucket's edge rows only. The bucket is a
+  prefix of the commit time text, which is monotone in the order, so a hot
+  key is spread over as many tasks as it has busy seconds.
 """
 
 from __future__ import annotations

@@ -237,3 +237,15 @@ def test_unannounced_files_are_reported(spark, feed):
 
     folder, _ = feed
     assert [tuple(r) for r in unannounced_line_files(spark, folder).collect()] == [(99, "change", 1)]
+
+
+def test_chain_resolution_long_chains(spark):
+    from changeyard.operators.state import resolve_chains
+
+    # A 70-step chain, a branch joining it midway, and a 3-cycle with a tail.
+    edges = [(f"n{i}", f"n{i + 1}") for i in range(70)] + [("b", "n35"), ("c1", "c2"), ("c2", "c3"), ("c3", "c1"), ("t", "c1")]
+    got = {r[0]: (r[1], r[2]) for r in resolve_chains(spark.createDataFrame(edges, "src string, dst string")).collect()}
+    for i in range(70):
+        assert got[f"n{i}"] == ("n70", 70 - i)
+    assert got["b"] == ("n70", 36)
+    assert all(got[k] == (None, None) for k in ("c1", "c2", "c3", "t"))
