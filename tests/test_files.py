@@ -221,3 +221,16 @@ def test_named_schema_rejects_bad_names():
     for names in (["a", ""], ["a", "a"], ["a", "fileName"]):
         with pytest.raises(ValueError):
             files.named_schema(names)
+
+
+def test_results_do_not_depend_on_file_split(spark, workdir):
+    lines = CHANGES.splitlines(keepends=True)
+    one, many = os.path.join(workdir, "one"), os.path.join(workdir, "many")
+    write_file(os.path.join(one, "all.csv"), "".join(lines))
+    for i, line in enumerate(lines):
+        write_file(os.path.join(many, f"part{i}.csv"), line)
+    outs = []
+    for d in (one, many):
+        df = norm.normalized_changes(spark, [d], key_cols=2, layout="aligned", width=14, sidecar_name=None)
+        outs.append(sorted(tuple(r) for r in df.drop("fileName").collect()))
+    assert outs[0] == outs[1] and len(outs[0]) == len(lines)
