@@ -234,3 +234,22 @@ def test_results_do_not_depend_on_file_split(spark, workdir):
         df = norm.normalized_changes(spark, [d], key_cols=2, layout="aligned", width=14, sidecar_name=None)
         outs.append(sorted(tuple(r) for r in df.drop("fileName").collect()))
     assert outs[0] == outs[1] and len(outs[0]) == len(lines)
+
+
+def test_wide_scan_reads_only_needed_cells(spark, workdir):
+    d = os.path.join(workdir, "wide")
+    cells = ["t1", "1", "U", "etl"] + [f"v{i}" for i in range(4, 2364)]
+    write_file(os.path.join(d, "w.csv"), "|".join(cells) + "\n")
+    df = norm.normalized_changes(spark, [d], key_cols=1, layout="aligned", width=2364, sidecar_name=None)
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000000")  # show the whole read schema
+    try:
+        scan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
+    read = scan.split("ReadSchema: struct<", 1)[1].split(">", 1)[0].count(":string")
+    from changeyard.layout import Layout
+
+    assert read == len(Layout("aligned", 2364).read_positions) == 1185
+    row = df.first()
+    assert row["_c2363"] == "v2363" and len(df.columns) == 4 + 1180 + 2
