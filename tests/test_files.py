@@ -253,3 +253,15 @@ def test_wide_scan_reads_only_needed_cells(spark, workdir):
     assert read == len(Layout("aligned", 2364).read_positions) == 1185
     row = df.first()
     assert row["_c2363"] == "v2363" and len(df.columns) == 4 + 1180 + 2
+
+
+def test_command_line_jobs(spark, zone, extracts, workdir):
+    from changeyard.__main__ import main
+
+    in1, _ = zone
+    out = new_path(workdir, "cli-norm")
+    assert main(["normalize", "--out", out, "--key-cols", "2", "--layout", "aligned", in1], spark=spark) == 0
+    assert spark.read.csv(out).count() == 6
+    mout = new_path(workdir, "cli-mono")
+    assert main(["monolith", "--out", mout, extracts], spark=spark) == 0
+    assert sorted(r[0] for r in mono.read_monolith(spark, mout).collect()) == sorted(MONOLITHS)
