@@ -13,17 +13,34 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeyard.functions import text as tx
+from changeyard.operators.joins import bounded_broadcast
+from changeyard.session import checkpoint_dir
 from changeyard.plans.sqltext import ALIGNED_KEY_TEXT, NON_BLANK, VALID_CHANGE_RECORDS, clean, image_key_text
 from changeyard.sources import landing as ld
 
 
 def duplicate_change_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Change lines occurring more than once in a feed (byte-equal text): copies and files holding them."""
+    """Change lines occurring more than once in a feed (byte-equal text): copies and files holding them.
+
+    A first pass counts lines by a 128-bit hash of their text, so the text
+    itself is not shuffled; only lines whose hash occurs more than once are
+    fetched again (through a broadcast semi-join when that set passes the size
+    check) and grouped by their exact text, so a hash collision cannot merge
+    different lines.
+    """
     t = ld.LandingTables.load(spark, folder)
     files = t.delivered().select("file_id", "feed_id")
     lines = ld.lines_of(t.change_lines.filter(tx.has_content("line")), files, t.landing_bound())
+    hashed = lines.withColumn("h", F.unhex(F.md5("line")))
+    repeated = (
+        hashed.groupBy("feed_id", "h").agg(F.count("*").alias("n")).filter(F.col("n") > 1).select("feed_id", "h")
+    )
+    # Materialized once, so the size check and the join do not repeat the hash pass.
+    checkpoint_dir(spark)
+    repeated = repeated.checkpoint(eager=True)
+    candidates = hashed.join(bounded_broadcast(repeated), ["feed_id", "h"], "left_semi")
     # Per (feed, line, file) first, so the distinct-file count needs no second pass over lines.
-    per_file = lines.groupBy("feed_id", "line", "file_id").agg(F.count("*").alias("n"))
+    per_file = candidates.groupBy("feed_id", "line", "file_id").agg(F.count("*").alias("n"))
     return (
         per_file.groupBy("feed_id", "line")
         .agg(F.sum("n").alias("copies"), F.count("*").alias("files"))
