@@ -7,9 +7,9 @@ import datetime as dt
 from changeyard.plans import audits
 
 
-def write_tables(spark, folder: str, sidecars, lines=(), landings=()) -> None:
+def write_tables(spark, folder: str, sidecars, lines=(), landings=(), key_cols: int = 1) -> None:
     spark.createDataFrame(
-        [(1, "acct", "change", "|", 4, 2, 1, ["d/in1"], "meta.csv"), (2, "branch", "extract", ",", 2, 2, None, ["e/in1"], "meta.dat")],
+        [(1, "acct", "change", "|", 4, 2, key_cols, ["d/in1"], "meta.csv"), (2, "branch", "extract", ",", 2, 2, None, ["e/in1"], "meta.dat")],
         "feed_id bigint, source_table string, record_kind string, delimiter string, header_cols int, "
         "image_cols int, key_cols int, dirs array<string>, sidecar_name string",
     ).write.parquet(f"{folder}/feeds.parquet")
@@ -54,3 +54,23 @@ def test_reconciliation_counts_and_check(spark, tmp_path):
     write_tables(spark, folder, [(1, 1, "d/in1", "meta.csv", names)], lines, landings)
     got = {r["file_id"]: tuple(r)[3:] for r in audits.reconcile_load(spark, folder).collect()}
     assert got == {1: (4, 1, 3, 1, 1), 2: (0, 0, 0, 0, 0)}
+
+
+def test_key_text_collisions(spark, tmp_path):
+    from changeyard.plans import keys_and_copies
+
+    folder = str(tmp_path)
+    names = "name|type\n" + "".join(f"c{i}|V\n" for i in range(8))
+    t0 = dt.datetime(2026, 3, 1)
+    # Made-up updates keyed on two cells: ("a~b", "c") and ("a", "b~c") give one key text, and so do
+    # (null, "x") and ("null", "x"); ("p", "q") stays alone.
+    lines = [
+        (1, 1, "t|1|U|u|a~b|c|a~b|c"),
+        (1, 2, "t|2|U|u|a|b~c|a|b~c"),
+        (1, 3, "t|3|D|u||x||"),
+        (1, 4, "t|4|D|u|null|x||"),
+        (1, 5, "t|5|U|u|p|q|p|q"),
+    ]
+    write_tables(spark, folder, [(1, 1, "d/in1", "meta.csv", names)], lines, [(1, 1, "d/in1", "f.csv", t0)], key_cols=2)
+    got = {(r[0], r[1], r[2]) for r in keys_and_copies.key_text_collisions(spark, folder).collect()}
+    assert got == {(1, "a~b~c", 2), (1, "null~x", 2)}
