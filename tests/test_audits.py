@@ -74,3 +74,17 @@ def test_key_text_collisions(spark, tmp_path):
     write_tables(spark, folder, [(1, 1, "d/in1", "meta.csv", names)], lines, [(1, 1, "d/in1", "f.csv", t0)], key_cols=2)
     got = {(r[0], r[1], r[2]) for r in keys_and_copies.key_text_collisions(spark, folder).collect()}
     assert got == {(1, "a~b~c", 2), (1, "null~x", 2)}
+
+
+def test_late_changes_ties_and_days(spark, tmp_path):
+    from changeyard.plans import keys_and_copies
+
+    folder = str(tmp_path)
+    names = "name|type\n" + "".join(f"c{i}|V\n" for i in range(8))
+    day1, day2 = dt.datetime(2026, 3, 2, 10), dt.datetime(2026, 3, 3, 9)
+    # Made-up files: f1 and f2 land at the same instant; f3 lands the next day.
+    lines = [(1, 1, "t5|1|I|u|||k|v"), (2, 1, "t3|2|I|u|||k|v"), (3, 1, "t4|3|I|u|||k|v"), (3, 2, "t6|4|I|u|||k|v")]
+    landings = [(1, 1, "d/in1", "f1", day1), (2, 1, "d/in1", "f2", day1), (3, 1, "d/in1", "f3", day2)]
+    write_tables(spark, folder, [(1, 1, "d/in1", "meta.csv", names)], lines, landings)
+    got = {tuple(r) for r in keys_and_copies.late_changes(spark, folder).collect()}
+    assert got == {(1, 3, 1, "t4", "t5")}
