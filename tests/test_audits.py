@@ -88,3 +88,19 @@ def test_late_changes_ties_and_days(spark, tmp_path):
     write_tables(spark, folder, [(1, 1, "d/in1", "meta.csv", names)], lines, landings)
     got = {tuple(r) for r in keys_and_copies.late_changes(spark, folder).collect()}
     assert got == {(1, 3, 1, "t4", "t5")}
+
+
+def test_schema_drift_files(spark, tmp_path):
+    folder = str(tmp_path)
+    names = "name|type\n" + "".join(f"c{i}|V\n" for i in range(8))
+    t0 = dt.datetime(2026, 3, 1)
+    # Made-up files: f1 starts (after a blank line) with a 6-cell record; f2 starts with a full record.
+    lines = [(1, 1, "  "), (1, 2, "t|1|I|u||k"), (1, 3, "t|2|I|u|||k|v"), (2, 1, "t|3|I|u|||k|v"), (2, 2, "t|4")]
+    landings = [(1, 1, "d/in1", "f1", t0), (2, 1, "d/in1", "f2", t0), (3, 2, "e/in1", "x1", t0)]
+    write_tables(spark, folder, [(1, 1, "d/in1", "meta.csv", names)], lines, landings)
+    # An extract whose first line has a quoted comma: 6 cells, as the feed declares, so no drift.
+    spark.createDataFrame([(3, 1, '1,U,"a, b",c,d,e')], "file_id bigint, line_no int, line string").write.mode(
+        "overwrite"
+    ).parquet(f"{folder}/extract_lines.parquet")
+    got = {tuple(r) for r in audits.schema_drift_files(spark, folder).collect()}
+    assert got == {(1, 1, 6, 8)}
