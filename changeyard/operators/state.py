@@ -79,9 +79,12 @@ def merge_state(state: DataFrame, events: DataFrame, payload: Sequence[str]) ->
     old state is filtered map-side and never shuffled.
     """
     from changeyard.operators.joins import bounded_broadcast
+    from changeyard.session import checkpoint_dir
 
     cols = ["key", "ord", "kind", *payload]
-    delta = latest_per_key(events.select(*cols), payload)
+    checkpoint_dir(events.sparkSession)
+    # Used three times below (size check, semi-join, union): materialized once.
+    delta = latest_per_key(events.select(*cols), payload).checkpoint(eager=True)
     touched = bounded_broadcast(delta.select("key"))
     old = state.select(*cols)
     merged = latest_per_key(old.join(touched, "key", "left_semi").unionByName(delta), payload)
