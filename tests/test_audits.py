@@ -104,3 +104,20 @@ def test_schema_drift_files(spark, tmp_path):
     ).parquet(f"{folder}/extract_lines.parquet")
     got = {tuple(r) for r in audits.schema_drift_files(spark, folder).collect()}
     assert got == {(1, 1, 6, 8)}
+
+
+def test_hourly_counts_and_op_groups(spark, tmp_path):
+    folder = str(tmp_path)
+    names = "name|type\n" + "".join(f"c{i}|V\n" for i in range(8))
+    t0 = dt.datetime(2026, 3, 1)
+    # Made-up records: two in hour 10 (I and an unknown code), one with an empty op in hour 11,
+    # and one whose commit time does not read as a timestamp.
+    lines = [
+        (1, 1, "2026-03-01 10:05:00.000001|1|I|u|||k|v"),
+        (1, 2, '2026-03-01 10:59:59.999999|2|"R"|u|||k|v'),
+        (1, 3, "2026-03-01 11:00:00.000000|3||u|||k|v"),
+        (1, 4, "yesterday|4|U|u|||k|v"),
+    ]
+    write_tables(spark, folder, [(1, 1, "d/in1", "meta.csv", names)], lines, [(1, 1, "d/in1", "f", t0)])
+    got = {(r[0], r[1].strftime("%H"), r[2], r[3]) for r in audits.change_counts_by_feed_hour(spark, folder).collect()}
+    assert got == {(1, "10", "I", 1), (1, "10", "other", 1), (1, "11", "other", 1)}
