@@ -94,8 +94,7 @@ def judged_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     whole``). The second also holds one copy of each whole run that a partly
     repeated run of the same anchor may match.
     """
-    runs = stored(runs, "runs")
-    anchors = runs.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1")
+    anchors = stored(runs.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1").select("anchor"), "shared-anchors")
     shared = stored(runs.join(anchors, "anchor", "left_semi"), "shared-runs")
     paths = stored(
         shared.groupBy("anchor", "path").agg(
