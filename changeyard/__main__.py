@@ -19,13 +19,15 @@ from pyspark.sql import SparkSession
 def parse(argv: Sequence[str]) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="changeyard")
     sub = p.add_subparsers(dest="job", required=True)
-    n = sub.add_parser("normalize", help="normalize change files into headerless CSV")
+    n = sub.add_parser("normalize", help="normalize change files")
     n.add_argument("dirs", nargs="+", help="input directories, read in one scan")
     n.add_argument("--out", required=True, help="output folder; must not exist")
     n.add_argument("--key-cols", type=int, required=True, help="key cells at the start of an image")
     n.add_argument("--layout", choices=("midpoint", "aligned"), default="midpoint")
     n.add_argument("--width", type=int, default=None, help="record width; default: from the sidecar")
     n.add_argument("--header-cols", type=int, default=4)
+    n.add_argument("--format", choices=("csv", "orc", "parquet"), default="csv")
+    n.add_argument("--single-file", action="store_true", help="write one file instead of many")
     n.add_argument("--sidecar", default="meta.csv", help="sidecar file name in each directory")
     m = sub.add_parser("monolith", help="flatten named extracts into one text column")
     m.add_argument("dirs", nargs="+", help="input directories, read in one scan")
@@ -48,6 +50,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         normalize_changes(
             spark, args.dirs, args.out, key_cols=args.key_cols, layout=args.layout, width=args.width,
             sidecar_name=args.sidecar, header_cols=args.header_cols,
+            fmt=args.format, single_file=args.single_file,
         )
     else:
         from changeyard.plans.monolith import monolith_export

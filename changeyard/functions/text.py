@@ -95,7 +95,7 @@ def uri_file_name(name: Column | str) -> Column:
     encoded here character by character, and only for names that hold one.
     """
     name = _col(name)
-    chars = F.split(name, "(?!^)")
+    chars = F.regexp_extract_all(name, F.lit("(?s)(.)"), F.lit(1))  # whole characters, also above U+FFFF
     encoded = F.array_join(
         F.transform(chars, lambda ch: F.when(ch.rlike(_NON_ASCII), F.url_encode(ch)).otherwise(ch)), ""
     )

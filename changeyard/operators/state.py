@@ -134,7 +134,7 @@ def neighbour(events: DataFrame, value: Column, name: str, direction: str) -> Da
     return middle.unionByName(border).drop("_b", "_v", "_in", "_edge", "_faces")
 
 
-def resolve_chains(edges: DataFrame, max_rounds: int | None = None, checkpoint: bool = True) -> DataFrame:
+def resolve_chains(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Follow ``src -> dst`` edges (one per src) to each src's final key by pointer doubling.
 
     Returns ``src``, ``final`` and ``hops``; a src whose path reaches a cycle
@@ -154,8 +154,7 @@ def resolve_chains(edges: DataFrame, max_rounds: int | None = None, checkpoint:
     )
     state = state.checkpoint() if checkpoint else state.cache()
     n = state.count()
-    limit = max_rounds if max_rounds is not None else max(1, n).bit_length() + 2
-    for _ in range(limit):
+    for _ in range(max(1, n).bit_length() + 2):  # a path still open after this many doublings is a cycle
         if state.filter(~F.col("done")).limit(1).count() == 0:
             break
         look = state.select(F.col("k").alias("p"), F.col("p").alias("p2"), F.col("h").alias("h2"), F.col("done").alias("d2"))

@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeyard.functions import text as tx
+from changeyard.operators.records import flatten_monolith
+from changeyard.plans.normalize import normalize_lines
 from changeyard.plans.sqltext import ALIGNED_KEY_TEXT, NON_BLANK, VALID_CHANGE_RECORDS, clean
+from changeyard.session import fresh_dir
+from changeyard.sinks import sink_columnar
 from changeyard.sources import landing as ld
 from changeyard.sources.sidecars import COLUMN_LIST, HEADER, names_of, sidecar_positions
 
@@ -265,29 +269,33 @@ def reconciliation(t: ld.LandingTables) -> DataFrame:
     return out
 
 
-def emitted_rows(t: ld.LandingTables) -> DataFrame:
-    """Rows the normalization and the monolith export emit per file (``file_id``, ``rows``).
+def write_load(t: ld.LandingTables, folder: str) -> None:
+    """Write what a load makes of the zone: normalized change feeds and the extracts' monoliths, each under ``feed=N``.
 
-    Both emit exactly one row per line they read (their projections are one to
-    one), so the rows are counted on the lines they read: every non-blank line
-    of the feed's delivered files.
+    Every row keeps the ``file_id`` it came from.
     """
-    parts = [ld.feed_lines(t, feed_id).select("file_id") for feed_id in sorted(t.feed_settings())]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("file_id").agg(F.count("*").alias("rows"))
+    for feed_id, feed in t.feed_settings().items():
+        if feed["record_kind"] == ld.CHANGE:
+            rows = normalize_lines(t, feed_id)
+        else:
+            cells = [f"c{i}" for i in range(feed["W"])]
+            rows = flatten_monolith(ld.csv_lines(ld.feed_lines(t, feed_id), cells), columns=cells, carry=["file_id"])
+        sink_columnar(rows, f"{folder}/feed={feed_id}")
 
 
-def reconcile_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Reconciliation per file, failing the load when emitted rows differ from ``records``."""
-    from changeyard.session import checkpoint_dir
+def written_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per file (``file_id``, ``rows``) in the output of :func:`write_load`."""
+    return spark.read.schema("file_id bigint").parquet(folder).groupBy("file_id").agg(F.count("*").alias("rows"))
+
 
+def reconcile_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the zone, and fail if any file's written rows differ from its ``records``; return the reconciliation."""
     t = ld.LandingTables.load(spark, folder)
-    checkpoint_dir(spark)
+    output = fresh_dir(spark, "load")
+    write_load(t, output)
     # One row per file: materialized once, then both checked and returned.
     recon = reconciliation(t).checkpoint(eager=True)
-    check_reconciliation(recon, emitted_rows(t))
+    check_reconciliation(recon, written_rows(spark, output))
     return recon
 
 
@@ -388,9 +396,14 @@ def cell_null_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("v").isNull()).alias("nulls"),
         F.count_if(F.col("v") == "").alias("empties"),
     )
-    names = _first_dir_names(t)
-    return profile.join(F.broadcast(names), ["feed_id", "position"], "left").select(
-        "feed_id", F.col("position").cast("int"), "name", "records", "nulls", "empties"
+    # One row per feed and position, also for a feed without a valid record.
+    feeds = t.feeds.where(F.col("record_kind") == ld.CHANGE)
+    width = F.col("header_cols") + 2 * F.col("image_cols")
+    positions = feeds.select("feed_id", F.explode(F.sequence(F.lit(0), width - 1)).alias("position"))
+    return (
+        positions.join(profile, ["feed_id", "position"], "left")
+        .join(_first_dir_names(t), ["feed_id", "position"], "left")
+        .select("feed_id", F.col("position").cast("int"), "name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("records", "nulls", "empties")])
     )
 
 
@@ -408,11 +421,13 @@ FIRST_DIR_NAMES_SQL = (
     "JOIN feeds fd ON fd.feed_id = s.feed_id AND fd.dirs[1] = s.dir)"
 )
 CELL_NULL_PROFILE_SQL = (
-    "SELECT p.feed_id, CAST(p.position AS INTEGER) AS position, n.name, p.records, p.nulls, p.empties FROM "
+    "SELECT q.feed_id, CAST(q.position AS INTEGER) AS position, n.name, coalesce(p.records, 0) AS records, "
+    "coalesce(p.nulls, 0) AS nulls, coalesce(p.empties, 0) AS empties FROM "
+    "(SELECT feed_id, unnest(generate_series(0, header_cols + 2 * image_cols - 1)) AS position FROM feeds WHERE record_kind = 'change') q LEFT JOIN "
     "(SELECT feed_id, position, count(*) AS records, count(*) FILTER (WHERE v IS NULL) AS nulls, "
     "count(*) FILTER (WHERE v = '') AS empties FROM (SELECT feed_id, "
     f"unnest({_CLEANSED_LIST}) AS v, unnest(generate_series(0, len(cells) - 1)) AS position "
-    f"FROM {VALID_CHANGE_RECORDS}) GROUP BY ALL) p LEFT JOIN {FIRST_DIR_NAMES_SQL} n USING (feed_id, position)"
+    f"FROM {VALID_CHANGE_RECORDS}) GROUP BY ALL) p USING (feed_id, position) LEFT JOIN {FIRST_DIR_NAMES_SQL} n USING (feed_id, position)"
 )
 
 

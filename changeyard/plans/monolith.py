@@ -102,9 +102,10 @@ def monolith_export(
         sink_single_text(df, out_dir, single_file=single_file)
     else:
         sink_columnar(df, out_dir, fmt, single_file=single_file)
+    back = read_monolith(spark, out_dir, fmt)
     if show:
-        preview(df)
-    return df
+        preview(back)
+    return back
 
 
 def read_monolith(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:

@@ -19,6 +19,8 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     # An empty string is written as "" and a null as nothing.
     "emptyValue": '""',
+    # A carriage return inside a cell is data, not a line end.
+    "lineSep": "\n",
 }
 
 # Marker that never occurs in data, used as the null text when reading CSV
@@ -41,7 +43,7 @@ def read_csv_back(spark: SparkSession, path: str, schema: StructType, keep_empty
     By default an empty string comes back as null, as any CSV reader sees it.
     With ``keep_empty`` a written ``""`` comes back as the empty string.
     """
-    reader = spark.read.schema(schema).option("header", "false").option("sep", ",")
+    reader = spark.read.schema(schema).option("header", "false").option("sep", ",").option("lineSep", "\n")
     if keep_empty:
         reader = reader.option("nullValue", _NO_NULL_TEXT).option("emptyValue", "")
     return reader.csv(path)

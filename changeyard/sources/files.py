@@ -15,10 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from changeyard.functions.text import uri_file_name
+from changeyard.functions.text import uri_encode_name, uri_file_name
 
 FILE_NAME = "fileName"
 
+#: Turns quoting and comments off. Spark's own "off" is U+0000, which real cells may
+#: hold; these two are Unicode noncharacters, which no text holds.
+UNQUOTED = {"quote": "\uffff", "comment": "\ufffe"}
+
+
+def is_data_file(sidecar_name: str) -> F.Column:
+    """True for rows of a file scan that are not from the schema sidecar; names are compared as URIs write them."""
+    return source_file_column() != uri_encode_name(F.lit(sidecar_name))
+
 
 def positional_schema(width: int) -> StructType:
     """``_c0 .. _c{width-1}``, all nullable strings."""
@@ -72,10 +81,10 @@ def read_delimited(
         .option("mode", "PERMISSIVE")
     )
     if not quoting:
-        reader = reader.option("quote", "")
+        reader = reader.options(**UNQUOTED)
     df = reader.csv(_as_list(dirs))
     if sidecar_name:
-        df = df.filter(F.col("_metadata.file_name") != F.lit(sidecar_name))
+        df = df.filter(is_data_file(sidecar_name))
     return df
 
 

@@ -57,9 +57,8 @@ class LandingTables:
         _shared: dict | None = None,
     ) -> None:
         self.feeds, self.sidecars, self.landings = feeds, sidecars, landings
-        self._lines = {"change": change_lines, "extract": extract_lines}
+        self.change_lines, self.extract_lines = change_lines, extract_lines
         self._shared = _shared if _shared is not None else {}
-        self._spread: dict[str, DataFrame] = {}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LandingTables:
@@ -85,7 +84,7 @@ class LandingTables:
     def with_landings(self, landings: DataFrame) -> LandingTables:
         """The same zone restricted to some landing notices (feed metadata and bounds are shared)."""
         shared = {k: v for k, v in self._shared.items() if k != "delivered"}
-        return LandingTables(self.feeds, self.sidecars, landings, self._lines["change"], self._lines["extract"], shared)
+        return LandingTables(self.feeds, self.sidecars, landings, self.change_lines, self.extract_lines, shared)
 
     def delivered(self) -> DataFrame:
         """One row per delivered file (see :func:`delivered_files`), materialized once per landing-log version.
@@ -100,20 +99,6 @@ class LandingTables:
             self._shared["delivered"] = delivered_files(self.landings).checkpoint(eager=True)
         return self._shared["delivered"]
 
-    def _line_table(self, kind: str) -> DataFrame:
-        # Per load: the line tables may change while the metadata tables do not.
-        if kind not in self._spread:
-            self._spread[kind] = spread(self._lines[kind])
-        return self._spread[kind]
-
-    @property
-    def change_lines(self) -> DataFrame:
-        return self._line_table("change")
-
-    @property
-    def extract_lines(self) -> DataFrame:
-        return self._line_table("extract")
-
     def feed_settings(self) -> dict[int, dict]:
         """Every feed's row as a dict, with ``W`` added (collected once)."""
         if "feeds" not in self._shared:
@@ -144,52 +129,10 @@ class LandingTables:
         return self._shared["landing_rows"]
 
 
-# Tables up to this size that arrive in fewer splits than there are cores are
-# re-chunked once before parsing; larger tables are always read as they are.
-SPREAD_MAX_BYTES = 1 << 30
-
-
-# Re-chunked copies by input version (file paths, sizes and modification times).
-_SPREAD: dict[tuple, DataFrame] = {}
 # Metadata of loaded landing tables by table versions.
 _METADATA: dict[tuple, dict] = {}
 
 
-def _input_version(df: DataFrame) -> tuple[int, tuple]:
-    """Total size and (path, length, modification time) of a table's files."""
-    from changeyard.sources.files import list_files
-
-    listed = list_files(df.sparkSession, df.inputFiles())
-    return sum(length for _, length, _ in listed), tuple(listed)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Re-chunk a small table that is read in fewer splits than there are cores.
-
-    A line table stored as one large row group is read by a single task, and
-    every per-line parse and filter the optimizer pushes into the scan would
-    run there. Such a table (at most ``SPREAD_MAX_BYTES``) is hash-partitioned
-    on its row key and checkpointed into the shared checkpoint folder, so later
-    stages start from as many splits as there are cores. Larger tables arrive
-    in many splits and are returned unchanged.
-    """
-    from changeyard.session import checkpoint_dir
-
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    size, version = _input_version(df)
-    if size > SPREAD_MAX_BYTES:
-        return df
-    key = (spark.sparkContext.applicationId, target, tuple(df.columns), version)
-    if key not in _SPREAD:
-        checkpoint_dir(spark)
-        keys = [c for c in ("file_id", "line_no") if c in df.columns]
-        _SPREAD[key] = df.repartition(target, *keys).checkpoint(eager=True)
-    return _SPREAD[key]
-
-
 def small_side(df: DataFrame, bound: int) -> DataFrame:
     """Broadcast ``df`` when a known upper bound on its rows is within the broadcast limit."""
     return F.broadcast(df) if bound <= MAX_BROADCAST_ROWS else df

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from changeyard.functions import text as tx
@@ -31,26 +31,28 @@ from changeyard.operators import records as ops
 from changeyard.operators import state as st
 from changeyard.plans.audits import commit_time, op_group
 from changeyard.sinks import CSV_WRITE_OPTIONS
-from changeyard.sources.files import named_schema, positional_schema, source_file_column
+from changeyard.sources.files import UNQUOTED, is_data_file, named_schema, positional_schema, source_file_column
 
 STATE_PAYLOAD = ["image", "commit_ts", "txn_id"]
 
-# Files taken per micro-batch and source; bounds the size of one batch.
-MAX_FILES_PER_TRIGGER = 100
+
+def _paced(reader: DataStreamReader, max_files: int | None) -> DataStreamReader:
+    """Take at most ``max_files`` files of a source per micro-batch; all that wait if it is None."""
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
 def _delimited_stream(
-    spark: SparkSession, dirs: Sequence[str], schema: StructType, delimiter: str, quoting: bool, sidecar_name: str | None
+    spark: SparkSession, dirs: Sequence[str], schema: StructType, delimiter: str, quoting: bool, sidecar_name: str | None, max_files: int | None
 ) -> DataFrame:
     parts = []
     for d in dirs:
         reader = spark.readStream.schema(schema).option("sep", delimiter).option("header", "false").option("lineSep", "\n")
-        reader = reader.option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
+        reader = _paced(reader, max_files)
         if not quoting:
-            reader = reader.option("quote", "")
+            reader = reader.options(**UNQUOTED)
         df = reader.csv(d)
         if sidecar_name:
-            df = df.filter(F.col("_metadata.file_name") != F.lit(sidecar_name))
+            df = df.filter(is_data_file(sidecar_name))
         parts.append(df.select("*", source_file_column()))
     out = parts[0]
     for p in parts[1:]:
@@ -58,13 +60,15 @@ def _delimited_stream(
     return out
 
 
-def _line_stream(spark: SparkSession, dirs: Sequence[str], sidecar_name: str | None, tag: dict[str, Column] | None = None) -> DataFrame:
+def _line_stream(
+    spark: SparkSession, dirs: Sequence[str], sidecar_name: str | None, max_files: int | None, tag: dict[str, Column] | None = None
+) -> DataFrame:
     """Non-blank lines of the directories' files as a stream of ``line`` (plus ``fileName`` and tags)."""
     parts = []
     for d in dirs:
-        df = spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER).text(d)
+        df = _paced(spark.readStream.option("lineSep", "\n"), max_files).text(d)
         if sidecar_name:
-            df = df.filter(F.col("_metadata.file_name") != F.lit(sidecar_name))
+            df = df.filter(is_data_file(sidecar_name))
         extra = [c.alias(n) for n, c in (tag or {}).items()]
         parts.append(df.filter(tx.has_content("value")).select(F.col("value").alias("line"), source_file_column(), *extra))
     out = parts[0]
@@ -92,10 +96,11 @@ def normalize_stream(
     layout: str = "midpoint",
     sidecar_name: str | None = "meta.csv",
     trigger: dict | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Normalize change files as they arrive; append headerless CSV to ``out_dir``."""
     lay = Layout(layout, width, key_cols=key_cols)
-    raw = _delimited_stream(spark, dirs, positional_schema(width), "|", False, sidecar_name)
+    raw = _delimited_stream(spark, dirs, positional_schema(width), "|", False, sidecar_name, max_files)
     rows = ops.normalize(raw, lay, cells=[f"_c{i}" for i in range(width)], lineage=F.col("fileName"))
     return _start(rows, "csv", out_dir, checkpoint, trigger, CSV_WRITE_OPTIONS)
 
@@ -110,9 +115,10 @@ def monolith_stream(
     sidecar_name: str | None = "meta.dat",
     null_as: str | None = None,
     trigger: dict | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Flatten named extract files as they arrive; append text lines to ``out_dir``."""
-    raw = _delimited_stream(spark, dirs, named_schema(list(names)), ",", True, sidecar_name)
+    raw = _delimited_stream(spark, dirs, named_schema(list(names)), ",", True, sidecar_name, max_files)
     lay = Layout("midpoint", len(names), header_cols=header_cols, key_cols=1, op_index=0)
     kept = [names[p] for p in lay.kept_positions]
     rows = ops.flatten_monolith(raw, null_as=null_as, columns=[*kept, "fileName"])
@@ -139,6 +145,7 @@ def dedup_stream(
     key_cols: int = 1,
     sidecar_name: str | None = "meta.csv",
     trigger: dict | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Emit each distinct cleansed record the first time it arrives, across restarts.
 
@@ -147,7 +154,7 @@ def dedup_stream(
     """
     width = len(names)
     k = (width - header_cols) // 2
-    recs = _valid_records(_line_stream(spark, dirs, sidecar_name), width)
+    recs = _valid_records(_line_stream(spark, dirs, sidecar_name, max_files), width)
     cells = recs.select(*[_clean(i).alias(f"_c{i}") for i in range(width)])
     distinct = cells.dropDuplicates([f"_c{i}" for i in range(width)])
     key = F.when(F.col("_c2").eqNullSafe(F.lit("I")), F.array_join(F.array(*[F.col(f"_c{header_cols + k + i}") for i in range(key_cols)]), "~", "null")).otherwise(
@@ -208,6 +215,7 @@ def current_state_stream(
     key_cols: int = 1,
     sidecar_name: str | None = "meta.csv",
     trigger: dict | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Maintain the state table under ``table`` from a stream of change files.
 
@@ -222,7 +230,7 @@ def current_state_stream(
     """
     from changeyard.operators.joins import bounded_broadcast
 
-    events = stream_events(_line_stream(spark, dirs, sidecar_name), width, header_cols, key_cols)
+    events = stream_events(_line_stream(spark, dirs, sidecar_name, max_files), width, header_cols, key_cols)
     latest = st.latest_per_key(events, STATE_PAYLOAD)
     cols = ["key", "ord", "kind", *STATE_PAYLOAD]
 
@@ -268,6 +276,7 @@ def change_counts_stream(
     checkpoint: str,
     lateness: str = "6 hours",
     trigger: dict | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Hourly change counts per feed and operation group under a commit-time watermark.
 
@@ -277,7 +286,7 @@ def change_counts_stream(
     """
     parts = []
     for feed_id, (dirs, width, sidecar) in feed_dirs.items():
-        lines = _line_stream(spark, dirs, sidecar, {"feed_id": F.lit(feed_id).cast("bigint")})
+        lines = _line_stream(spark, dirs, sidecar, max_files, {"feed_id": F.lit(feed_id).cast("bigint")})
         recs = _valid_records(lines, width)
         parts.append(
             recs.select("feed_id", commit_time(_clean(0)).alias("event_time"), op_group(_clean(2)).alias("op_group"))

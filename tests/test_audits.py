@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
+from changeyard.sources.landing import LandingTables
 from changeyard.plans import audits
 
 
@@ -55,6 +58,15 @@ def test_reconciliation_counts_and_check(spark, tmp_path):
     got = {r["file_id"]: tuple(r)[3:] for r in audits.reconcile_load(spark, folder).collect()}
     assert got == {1: (4, 1, 3, 1, 1), 2: (0, 0, 0, 0, 0)}
 
+    t = LandingTables.load(spark, folder)
+    output = str(tmp_path / "load")
+    audits.write_load(t, output)
+    written = spark.read.parquet(f"{output}/feed=1")
+    for name, rows in {"lost": written.limit(2), "doubled": written.union(written.limit(1))}.items():
+        rows.write.parquet(str(tmp_path / name / "feed=1"))
+        with pytest.raises(RuntimeError, match="does not reconcile"):
+            audits.check_reconciliation(audits.reconciliation(t), audits.written_rows(spark, str(tmp_path / name)))
+
 
 def test_key_text_collisions(spark, tmp_path):
     from changeyard.plans import keys_and_copies

@@ -15,18 +15,25 @@ from changeyard.sources import files, sidecars
 
 from .conftest import new_path, write_file
 
-# Change records of one entity (t1..t3) and odd operation codes; made up for the test.
+
+
+def record(time: str, number: int, op: str, before: str = ",,,,,", after: str = ",,,,,") -> str:
+    return "|".join([time, str(number), op, "port", *before.split(","), *after.split(",")]) + "\n"
+
+
+# Berths of a harbour and the ships in them, with odd operation codes; made up for the test.
+PETREL = '"B4","Petrel","81","NO","grain",'
 CHANGES = (
-    't1|100|I|etl||||||"7"|" Ann "|"GA"|"US"|"BS"\n'
-    't2|101|U|etl|"7"|"Ann"|"GA"|"US"|"BS"|"7"|"Ann"|"MD"|"US"|"MS"\n'
-    't3|102|D|etl|"7"|"Ann"|"MD"|"US"|"MS"|||||\n'
-    't4|103|"I"|etl||||||"8"||"TX"|""|"BS"\n'
-    "t5|104|i|etl||||||\"9\"|\"Bo\"|\"NY\"|\"US\"|\"BS\"\n"
-    't6|105||etl|"5"|"Cy"|"WA"|"US"|"MS"|||||\n'
+    record("k1", 500, "I", after='"B4"," Petrel ","81","NO","grain","due"')
+    + record("k2", 501, "U", PETREL + '"due"', PETREL + '"moored"')
+    + record("k3", 502, "D", PETREL + '"moored"')
+    + record("k4", 503, '"I"', after='"C2",,"64","","salt","due"')
+    + record("k5", 504, "i", after='"D9","Tern","55","DK","wood","due"')
+    + record("k6", 505, "", '"A1","Skua","97","IS","fish","left"')
 )
-COLUMN_LIST = "name|type\n" + "".join(f"c{i}|VARCHAR\n" for i in range(14))
-ALIGNED_KEYS = ["7~Ann", "7~Ann", "7~Ann", "8~null", "null~null", "5~Cy"]
-MIDPOINT_KEYS = ["null~7", "GA~US", "MD~US", "null~8", "null~null", "WA~US"]
+COLUMN_LIST = "name|type\n" + "".join(f"c{i}|VARCHAR\n" for i in range(16))
+ALIGNED_KEYS = ["B4~Petrel", "B4~Petrel", "B4~Petrel", "C2~null", "null~null", "A1~Skua"]
+MIDPOINT_KEYS = ["B4~Petrel", "NO~grain", "NO~grain", "C2~null", "null~null", "IS~fish"]
 
 
 def md5(s: str) -> str:
@@ -41,8 +48,10 @@ def zone(workdir):
     # Odd rows: a blank line, a whitespace-only line, a quoted pipe, a short and a long row.
     write_file(
         os.path.join(in2, "my file+1%é.csv"),
-        '\n  \t\nt7|106|U|etl|"a|b"|"n"|"s"|"c"|"d"|"e"|"f"|"g"|"h"|"i"\nt8|107|D\n'
-        't9|108|I|etl||||||"z"|"y"|"x"|"w"|"v"|"extra"\n',
+        "\n  \t\n"
+        + record("k7", 506, "U", '"a|b","c","d","e","f","g"', "h,i,j,k,l,m")
+        + "k8|507|D\n"
+        + record("k9", 508, "I", after='"u","v","w","x","y","z"').replace("\n", '|"extra"\n'),
     )
     write_file(os.path.join(in2, "meta.csv"), COLUMN_LIST)
     return in1, in2
@@ -50,22 +59,22 @@ def zone(workdir):
 
 def test_raw_scan_keeps_quotes_and_drops_sidecar(spark, zone):
     in1, in2 = zone
-    df = files.scan_raw_delimited(spark, [in1, in2, in1], 14, sidecar_name="meta.csv")
+    df = files.scan_raw_delimited(spark, [in1, in2, in1], 16, sidecar_name="meta.csv")
     rows = df.collect()
     assert len(rows) == 6 + 3 + 6  # in1 twice; blank lines give no row; sidecar excluded
-    t7 = [r for r in rows if r["_c0"] == "t7"][0]
-    assert t7["_c4"] == '"a' and t7["_c5"] == 'b"'  # a quoted pipe still splits
-    t8 = [r for r in rows if r["_c0"] == "t8"][0]
-    assert t8["_c3"] is None and t8["_c13"] is None  # short row padded with nulls
-    t9 = [r for r in rows if r["_c0"] == "t9"][0]
-    assert t9["_c13"] == '"v"'  # long row cut
-    t1 = [r for r in rows if r["_c0"] == "t1"][0]
-    assert t1["_c10"] == '" Ann "' and t1["_c4"] is None
+    k7 = [r for r in rows if r["_c0"] == "k7"][0]
+    assert k7["_c4"] == '"a' and k7["_c5"] == 'b"'  # a quoted pipe still splits
+    k8 = [r for r in rows if r["_c0"] == "k8"][0]
+    assert k8["_c3"] is None and k8["_c15"] is None  # short row padded with nulls
+    k9 = [r for r in rows if r["_c0"] == "k9"][0]
+    assert k9["_c15"] == '"z"'  # long row cut
+    k1 = [r for r in rows if r["_c0"] == "k1"][0]
+    assert k1["_c11"] == '" Petrel "' and k1["_c4"] is None
 
 
 def test_source_file_names_are_uri_encoded(spark, zone):
     in1, in2 = zone
-    df = files.with_source_file(files.scan_raw_delimited(spark, [in1, in2], 14, sidecar_name="meta.csv"))
+    df = files.with_source_file(files.scan_raw_delimited(spark, [in1, in2], 16, sidecar_name="meta.csv"))
     names = {r["fileName"] for r in df.select("fileName").collect()}
     assert names == {"x.csv", "my%20file+1%25%C3%A9.csv"}
 
@@ -74,19 +83,19 @@ def test_source_file_names_are_uri_encoded(spark, zone):
 def test_normalize_hashes(spark, zone, workdir, layout, keys):
     in1, _ = zone
     out = new_path(workdir, "out")
-    df = norm.normalize_changes(spark, [in1], out, key_cols=2, layout=layout, width=14, print_schema=False)
+    df = norm.normalize_changes(spark, [in1], out, key_cols=2, layout=layout, width=16, print_schema=False)
     rows = sorted(df.collect(), key=lambda r: r["_c0"])
     assert [r["pk_hash"] for r in rows] == [md5(k) for k in keys]
     assert rows[0]["fileName"] == "x.csv"
     kept = [c for c in df.columns if c.startswith("_c")]
-    want = [0, 1, 2, 3, *(range(9, 14) if layout == "aligned" else range(6, 14))]
+    want = [0, 1, 2, 3, *(range(10, 16) if layout == "aligned" else range(7, 16))]
     assert kept == [f"_c{i}" for i in want]
-    t4 = [r for r in rows if r["_c0"] == "t4"][0]
-    assert t4["_c2"] == "I" and t4["_c12"] == ""  # "" cleanses to the empty string
+    k4 = [r for r in rows if r["_c0"] == "k4"][0]
+    assert k4["_c2"] == "I" and k4["_c13"] == ""  # "" cleanses to the empty string
     back = sinks.read_csv_back(spark, out, df.schema, keep_empty=True)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
     with pytest.raises(Exception):
-        norm.normalize_changes(spark, [in1], out, key_cols=2, layout=layout, width=14, print_schema=False)
+        norm.normalize_changes(spark, [in1], out, key_cols=2, layout=layout, width=16, print_schema=False)
 
 
 def test_width_from_sidecar(spark, zone):
@@ -103,27 +112,27 @@ def test_aligned_rejects_odd_payload(spark, zone):
 
 def test_normalize_plan_is_one_stage(spark, zone):
     in1, in2 = zone
-    df = norm.normalized_changes(spark, [in1, in2], key_cols=2, layout="midpoint", width=14)
+    df = norm.normalized_changes(spark, [in1, in2], key_cols=2, layout="midpoint", width=16)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-# Named extract modelled on a small shell session; made up for the test.
-META_DAT = "id, name ,a,b,state,country,degree,college,rd,house\nignored,line\n"
+# Readings at the locks of a canal, level and gate before and after; made up for the test.
+META_DAT = "lock, op ,was_level,was_gate,level,gate,keeper,remark\nignored,line\n"
 EXTRACT = (
-    "id,name,a,b,state, country, degree, college, rd, house\n"
-    "1,ann,p,q, GA, US, BS, Tech, elm rd, 12\n"
-    "2,,p,q, MD, US, MS, State, oak rd, 34\n"
-    "3,cy,p,q, TX\n"
-    '4,"di, jr",p,q, WA, US, BS, Poly, ash rd, 56,extra\n'
+    "lock,op,was_level,was_gate, level, gate, keeper, remark\n"
+    "11,set,2.1,open, 2.4, shut, Ines, calm\n"
+    "12,,2.0,shut, 1.9, open, Odd, ebb\n"
+    "13,set,3.0,open, 3.1\n"
+    '14,"set, late",1.0,shut, 1.2, open, Una, high,extra\n'
 )
 MONOLITHS = [
-    "id|name|state| country| degree| college| rd| house|x.csv",
-    "1|ann| GA| US| BS| Tech| elm rd| 12|x.csv",
-    "2| MD| US| MS| State| oak rd| 34|x.csv",
-    "3|cy| TX|x.csv",
-    "4|di, jr| WA| US| BS| Poly| ash rd| 56|x.csv",
+    "lock|op|was_gate| level| gate| keeper| remark|x.csv",
+    "11|set|open| 2.4| shut| Ines| calm|x.csv",
+    "12|shut| 1.9| open| Odd| ebb|x.csv",
+    "13|set|open| 3.1|x.csv",
+    "14|set, late|shut| 1.2| open| Una| high|x.csv",
 ]
 
 
@@ -137,20 +146,20 @@ def extracts(workdir):
 
 def test_header_sidecar_names(spark, extracts):
     schema = sidecars.scan_header_sidecar(spark, os.path.join(extracts, "meta.dat"))
-    assert schema.fieldNames()[:3] == ["id", "name", "a"]
+    assert schema.fieldNames()[:3] == ["lock", "op", "was_level"]
 
 
 def test_column_list_sidecar_keeps_padding(spark, workdir):
     p = os.path.join(workdir, "meta.csv")
-    write_file(p, "name|type\nid|INT\n name |CHAR\nstate|CHAR\n")
-    assert sidecars.scan_column_list_sidecar(spark, p).fieldNames() == ["id", " name ", "state"]
+    write_file(p, "name|type\nberth|INT\n vessel |CHAR\nflag|CHAR\n")
+    assert sidecars.scan_column_list_sidecar(spark, p).fieldNames() == ["berth", " vessel ", "flag"]
 
 
 def test_monolith_export_single_file(spark, extracts, workdir):
     out = new_path(workdir, "mono")
     df = mono.monolith_export(spark, [extracts], out, show=False)
     assert sorted(r[0] for r in df.collect()) == sorted(MONOLITHS)
-    assert df.schema.fields[0].nullable is False
+    assert mono.monolith_rows(spark, [extracts]).schema.fields[0].nullable is False
     assert len(sinks.data_files(spark, out)) == 1
     back = mono.read_monolith(spark, out)
     assert sorted(r[0] for r in back.collect()) == sorted(MONOLITHS)
@@ -159,8 +168,8 @@ def test_monolith_export_single_file(spark, extracts, workdir):
 def test_monolith_positional_keeps_fields(spark, extracts):
     df = mono.monolith_rows(spark, [extracts], null_as="")
     rows = sorted(r[0] for r in df.collect())
-    assert all(r.count("|") == 8 for r in rows)
-    assert "3|cy| TX||||||x.csv" in rows
+    assert all(r.count("|") == 7 for r in rows)
+    assert "13|set|open| 3.1||||x.csv" in rows
 
 
 def test_per_dir_schema_aligns_by_name(spark, workdir):
@@ -214,7 +223,7 @@ def test_awkward_sidecar_names_survive(spark, workdir):
 
 def test_missing_directory_fails(spark, workdir):
     with pytest.raises(Exception):
-        files.scan_raw_delimited(spark, [os.path.join(workdir, "nowhere")], 14).collect()
+        files.scan_raw_delimited(spark, [os.path.join(workdir, "nowhere")], 16).collect()
 
 
 def test_named_schema_rejects_bad_names():
@@ -231,7 +240,7 @@ def test_results_do_not_depend_on_file_split(spark, workdir):
         write_file(os.path.join(many, f"part{i}.csv"), line)
     outs = []
     for d in (one, many):
-        df = norm.normalized_changes(spark, [d], key_cols=2, layout="aligned", width=14, sidecar_name=None)
+        df = norm.normalized_changes(spark, [d], key_cols=2, layout="aligned", width=16, sidecar_name=None)
         outs.append(sorted(tuple(r) for r in df.drop("fileName").collect()))
     assert outs[0] == outs[1] and len(outs[0]) == len(lines)
 
@@ -265,3 +274,33 @@ def test_command_line_jobs(spark, zone, extracts, workdir):
     mout = new_path(workdir, "cli-mono")
     assert main(["monolith", "--out", mout, extracts], spark=spark) == 0
     assert sorted(r[0] for r in mono.read_monolith(spark, mout).collect()) == sorted(MONOLITHS)
+
+
+def test_odd_characters_in_cells_and_names(spark, workdir):
+    d = os.path.join(workdir, "odd", "in1")
+    write_file(os.path.join(d, "a\U0001f6a2.csv"), "\x00a|b\x00|c\rd\n")
+    write_file(os.path.join(d, "my meta.csv"), "name|type\n")
+    df = files.with_source_file(files.scan_raw_delimited(spark, [d], 3, sidecar_name="my meta.csv"))
+    assert [tuple(r) for r in df.collect()] == [("\x00a", "b\x00", "c\rd", "a%F0%9F%9A%A2.csv")]
+    out = new_path(workdir, "cr")
+    sinks.sink_csv(df.select("_c2"), out)
+    assert [r[0] for r in sinks.read_csv_back(spark, out, df.select("_c2").schema).collect()] == ["c\rd"]
+
+
+@pytest.mark.parametrize("fmt", ["orc", "parquet"])
+def test_normalize_to_one_columnar_file(spark, zone, workdir, fmt):
+    in1, in2 = zone
+    out = new_path(workdir, fmt)
+    written = norm.normalize_changes(spark, [in1, in2], out, key_cols=2, width=16, print_schema=False, fmt=fmt, single_file=True)
+    assert len(sinks.data_files(spark, out)) == 1
+    assert sorted(map(str, written.collect())) == sorted(map(str, norm.normalized_changes(spark, [in1, in2], key_cols=2, width=16).collect()))
+
+
+def test_partitioned_write_gathers_dates(spark, workdir):
+    days = [f"2026-03-{d:02d} 10:00:00.000000" for d in range(1, 9)]
+    d = os.path.join(workdir, "dates")
+    for k in range(6):  # every file spans all dates
+        write_file(os.path.join(d, f"f{k}.csv"), "".join(record(day, k, "I", after="a,b,c,d,e,f") for day in days))
+    out = new_path(workdir, "by-date")
+    assert norm.normalize_partitioned(spark, [d], out, key_cols=1, width=16, sidecar_name=None).count() == 48
+    assert len(files.list_files(spark, f"{out}/*", glob="part-*")) == len(days)
