@@ -27,16 +27,14 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
 
 
-def water_fill(sources: DataFrame, budget: Column | float, max_epochs: float) -> DataFrame:
+def water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
     """Add ``target`` to sources with ``weight`` and ``source_size``: their share of ``budget``, capped."""
     capped = stored(sources.withColumn("cap", F.col("source_size") * max_epochs), "sources")
     level = 0.0
     while True:
         held = F.col("cap") <= F.col("weight") * level
-        total, held_size, weight = capped.agg(
-            F.first(F.lit(budget)).cast("double"), F.coalesce(F.sum(F.when(held, F.col("cap"))), F.lit(0.0)), F.sum(F.when(~held, F.col("weight")).cast("double"))
-        ).first()
-        higher = (total - held_size) / weight if weight else level
+        held_size, weight = capped.agg(F.sum(F.when(held, F.col("cap"))), F.sum(F.when(~held, F.col("weight")).cast("double"))).first()
+        higher = (budget - (held_size or 0.0)) / weight if weight else level
         if not weight or higher <= level:
             return capped.withColumn("target", F.least("cap", F.col("weight") * level)).drop("cap")
         level = higher
