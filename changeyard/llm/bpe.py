@@ -28,11 +28,15 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeyard.llm.textcodes import blocks
+
 #: Words and token pairs whose results one worker keeps.
-KEPT_WORDS = 400_000
-KEPT_PAIRS = 1_000_000
+KEPT_WORDS = 300_000
+KEPT_PAIRS = 400_000
+#: Text encoded at a time, which bounds the memory of a task.
+BLOCK_BYTES = 1 << 22
 
-_SPACES = r"\t-\r \x85\xa0  -     　"
+_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACES}\p{{L}}\p{{N}}]+")
 _END = "\n"  # stands for the word-end mark; no symbol contains it
 
@@ -153,11 +157,13 @@ def word_encoder(definition: str) -> WordEncoder:
 def _encode(definition: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(definition)
-        for batch in batches:
-            ids = [encoder.text(text) for text in pc.fill_null(batch["text"], "").to_pylist()]
-            bounds = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(ids), np.int32))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], [*batch.schema.names[:-1], "ids"])
+        for whole in batches:
+            for first, last, _, _ in blocks(whole["text"], BLOCK_BYTES):
+                batch = whole.slice(first, last - first)
+                ids = [encoder.text(text) for text in pc.fill_null(batch["text"], "").to_pylist()]
+                bounds = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(ids), np.int32))
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], [*batch.schema.names[:-1], "ids"])
 
     return run
 
