@@ -12,7 +12,8 @@ Pairs are not enumerated within a set of near copies. First every node is
 compared with the first and the last node under each n-gram, which joins most
 copies into one component. Then only pairs from different components remain.
 Sizes and 512-bit parity sketches (whose distance never exceeds the sets'
-difference) drop pairs that cannot be similar before any text is read.
+difference) drop pairs that cannot be similar before any text is read. Long
+documents have a second, wider sketch for this.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from changeyard.operators.joins import bounded_broadcast
 
 SKETCH_WORDS = 8
 SKETCH = [f"s{k}" for k in range(SKETCH_WORDS)]
+#: Sets of more n-grams than this also get a sketch eight times as wide; a narrow one tells little about them.
+WIDE_FROM = 64 * SKETCH_WORDS
 
 #: An n-gram in more than this share of the documents is ordered last. At most
 #: ``MOST_COMMON`` are, the most frequent ones; this affects speed, not results.
@@ -87,25 +90,35 @@ def common_grams(texts: DataFrame, size: int) -> np.ndarray:
     return np.sort(np.array([r["gram"] for r in rows], np.int64).view(np.uint64))
 
 
+def _sketch(grams: np.ndarray, words: int) -> np.ndarray:
+    """For each of ``64 * words`` buckets, whether an odd number of n-grams falls into it."""
+    odd = np.bincount((grams & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64)
+
+
+def _lists(parts: list[np.ndarray]) -> pa.Array:
+    bounds = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, np.concatenate([*parts, np.zeros(0, np.int64)]))
+
+
 def _profiles(size: int, percent: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, prefixes, sketches = [], [], [], []
+            sizes, digests, prefixes, sketches, wide = [], [], [], [], []
             for grams in gram_sets(batch["text"], size):
                 n = len(grams)
                 sizes.append(n)
                 digests.append(xxhash.xxh3_128_digest(grams.tobytes()))
-                sketches.append(np.packbits(np.bincount((grams & np.uint64(511)).astype(np.int64), minlength=512).astype(np.uint8) & 1))
+                sketches.append(_sketch(grams, SKETCH_WORDS))
+                wide.append(_sketch(grams, 8 * SKETCH_WORDS) if n > WIDE_FROM else np.zeros(0, np.int64))
                 if len(common):
                     late = common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] == grams
                     grams = np.concatenate([grams[~late], grams[late]])
                 prefixes.append(signed(grams[: n - -(-percent * n // 100) + 1 if n else 0]))
-            bits = np.concatenate(sketches).view(np.int64).reshape(-1, SKETCH_WORDS) if sketches else np.zeros((0, SKETCH_WORDS), np.int64)
-            bounds = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
-            prefix = pa.ListArray.from_arrays(bounds, np.concatenate([*prefixes, np.zeros(0, np.int64)]))
+            bits = np.concatenate(sketches).reshape(-1, SKETCH_WORDS) if sketches else np.zeros((0, SKETCH_WORDS), np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch["row_key"], batch["id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), prefix, *(pa.array(np.ascontiguousarray(b)) for b in bits.T)],
-                ["row_key", "id", "n", "digest", "prefix", *SKETCH],
+                [batch["row_key"], batch["id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), _lists(prefixes), _lists(wide), *(pa.array(np.ascontiguousarray(b)) for b in bits.T)],
+                ["row_key", "id", "n", "digest", "prefix", "wide", *SKETCH],
             )
 
     return run
@@ -143,12 +156,12 @@ def link_similar(documents: DataFrame, size: int = 5, percent: int = 80, id_colu
     texts = keyed(documents, id_column, text_column)
     id_type = documents.schema[id_column].dataType.simpleString()
     common = common_grams(texts, size)
-    fields = f"row_key bigint, id {id_type}, n bigint, digest binary, prefix array<bigint>, {', '.join(f'{s} bigint' for s in SKETCH)}"
+    fields = f"row_key bigint, id {id_type}, n bigint, digest binary, prefix array<bigint>, wide array<bigint>, {', '.join(f'{s} bigint' for s in SKETCH)}"
     profiles = stored(texts.select("row_key", "id", "text").mapInArrow(_profiles(size, percent, common), fields), "profiles")
     nodes = stored(
         profiles.where("n > 0")
         .groupBy("digest")
-        .agg(F.min("row_key").alias("node"), F.min("id").alias("first_id"), *(F.first(c).alias(c) for c in ("n", "prefix", *SKETCH))),
+        .agg(F.min("row_key").alias("node"), F.min("id").alias("first_id"), *(F.first(c).alias(c) for c in ("n", "prefix", "wide", *SKETCH))),
         "nodes",
     )
 
@@ -164,7 +177,11 @@ def link_similar(documents: DataFrame, size: int = 5, percent: int = 80, id_colu
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs ``a``, ``b`` whose texts are similar enough."""
-        pairs = stored(pairs, "pairs")
+        ends = [nodes.select(F.col("node").alias(x), F.col("n").alias(f"{x}_n"), F.col("wide").alias(f"{x}_wide")) for x in "ab"]
+        unlike = F.zip_with("a_wide", "b_wide", lambda x, y: F.coalesce(F.bit_count(x.bitwiseXOR(y)), F.lit(0)))
+        apart = F.aggregate(unlike, F.lit(0), lambda total, x: total + x)
+        close = (100 + percent) * apart <= (100 - percent) * (F.col("a_n") + F.col("b_n"))
+        pairs = stored(pairs.join(ends[0], "a").join(ends[1], "b").where(close).select("a", "b"), "pairs")
         wanted = pairs.select(F.col("a").alias("row_key")).union(pairs.select("b")).distinct()
         found = stored(texts.select("row_key", "text").join(bounded_broadcast(wanted), "row_key").dropDuplicates(["row_key"]), "pair-texts")
         sides = [found.select(F.col("row_key").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab"]
