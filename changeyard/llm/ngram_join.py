@@ -10,7 +10,8 @@ among the first few of each, the prefix.
 
 Pairs are not enumerated within a set of near copies. First every node is
 compared with the first and the last node under each n-gram, which joins most
-copies into one component. Then only pairs from different components remain.
+copies into one component. Then only pairs from different components remain, and
+of those only pairs whose shared n-gram comes early enough in both sets.
 Sizes and 512-bit parity sketches (whose distance never exceeds the sets'
 difference) drop pairs that cannot be similar before any text is read. Long
 documents have a second, wider sketch for this.
@@ -136,6 +137,12 @@ def _verify(size: int, percent: int):
     return run
 
 
+def _may_start_at(a: str, b: str, percent: int) -> Column:
+    """False where the n-gram of two rows comes too late in one of the sets to be the first of enough shared ones."""
+    left = F.least(F.col(f"{a}.n") - F.col(f"{a}.pos"), F.col(f"{b}.n") - F.col(f"{b}.pos"))
+    return (100 + percent) * left >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 def _may_link(a: str, b: str, percent: int) -> Column:
     """False for nodes whose sizes or sketches rule a link out."""
     x, y = F.col(f"{a}.n"), F.col(f"{b}.n")
@@ -168,10 +175,11 @@ def link_similar(documents: DataFrame, size: int = 5, percent: int = 80, id_colu
     # groups of equal prefix and size, and the n-grams under which a group meets another or has several nodes
     member = nodes.select("node", "n", F.xxhash64("n", "prefix").alias("group"), "prefix")
     groups = member.groupBy("n", "prefix").agg(F.min("group").alias("group"), F.count("*").alias("members"))
-    grams = groups.select("group", F.explode("prefix").alias("gram"))
+    grams = groups.select("group", F.posexplode("prefix").alias("pos", "gram"))
     meeting = grams.groupBy("gram").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo <> hi")
-    met = grams.join(meeting, "gram", "left_semi").union(groups.where("members > 1").select("group", F.col("group").alias("gram")))
-    blocks_ = stored(met.join(member.select("group", "node"), "group").select("gram", "node"), "blocks")
+    alike = groups.where("members > 1").select(F.col("group").alias("gram"), "group", F.lit(0).alias("pos"))
+    met = grams.join(meeting, "gram", "left_semi").select("gram", "group", "pos").union(alike)
+    blocks_ = stored(met.join(member.select("group", "node"), "group").select("gram", "pos", "node"), "blocks")
 
     sketch = nodes.select("node", "n", *SKETCH)
 
@@ -198,7 +206,7 @@ def link_similar(documents: DataFrame, size: int = 5, percent: int = 80, id_colu
     mixed = labelled.groupBy("gram").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo <> hi")
     rest = stored(labelled.join(mixed, "gram", "left_semi").join(sketch, "node"), "open-blocks")
     x, y = rest.alias("x"), rest.alias("y")
-    across = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.label") != F.col("y.label"))
+    across = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.label") != F.col("y.label")) & _may_start_at("x", "y", percent)
     links = links.union(verified(x.join(y, across & _may_link("x", "y", percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()))
 
     labels = components(links)
