@@ -25,6 +25,7 @@ def parse(argv: Sequence[str]) -> argparse.Namespace:
     n.add_argument("--key-cols", type=int, required=True, help="key cells at the start of an image")
     n.add_argument("--layout", choices=("midpoint", "aligned"), default="midpoint")
     n.add_argument("--width", type=int, default=None, help="record width; default: from the sidecar")
+    n.add_argument("--infer-width", action="store_true", help="without --width, use the width that most records have")
     n.add_argument("--header-cols", type=int, default=4)
     n.add_argument("--format", choices=("csv", "orc", "parquet"), default="csv")
     n.add_argument("--single-file", action="store_true", help="write one file instead of many")
@@ -50,7 +51,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         normalize_changes(
             spark, args.dirs, args.out, key_cols=args.key_cols, layout=args.layout, width=args.width,
             sidecar_name=args.sidecar, header_cols=args.header_cols,
-            fmt=args.format, single_file=args.single_file,
+            fmt=args.format, single_file=args.single_file, infer_width=args.infer_width,
         )
     else:
         from changeyard.plans.monolith import monolith_export

@@ -189,18 +189,12 @@ def stream_events(lines: DataFrame, width: int, header_cols: int = 4, key_cols:
 def latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
     """Highest committed version number of a versioned state table (optionally below ``before``).
 
-    A version counts once its data files are in place; Spark's output
-    committer moves them there only when the write job commits.
+    A version counts once it holds the marker file that Spark writes last, after
+    all data files are in place.
     """
-    import re
-
-    from changeyard.sources.files import list_files
-
-    versions = set()
-    for path, _, _ in list_files(spark, f"{table.rstrip('/')}/v=*", glob="part-*"):
-        m = re.search(r"/v=(\d+)/[^/]+$", path)
-        if m:
-            versions.add(int(m.group(1)))
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/v=*/_SUCCESS")
+    fs = marks.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    versions = [int(m.getPath().getParent().getName().removeprefix("v=")) for m in fs.globStatus(marks) or ()]
     eligible = [v for v in versions if before is None or v < before]
     return max(eligible) if eligible else None
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 import pytest
 
@@ -133,3 +134,32 @@ def test_hourly_counts_and_op_groups(spark, tmp_path):
     write_tables(spark, folder, [(1, 1, "d/in1", "meta.csv", names)], lines, [(1, 1, "d/in1", "f", t0)])
     got = {(r[0], r[1].strftime("%H"), r[2], r[3]) for r in audits.change_counts_by_feed_hour(spark, folder).collect()}
     assert got == {(1, "10", "I", 1), (1, "10", "other", 1), (1, "11", "other", 1)}
+
+
+def test_transactions_keys_and_updates_without_change(spark, tmp_path):
+    from changeyard.plans import entity_state, keys_and_copies
+
+    folder = str(tmp_path)
+    names = "name|type\n" + "".join(f"c{i}|V\n" for i in range(8))
+    t0 = dt.datetime(2026, 3, 1)
+    # Made-up records: k1 is inserted, updated without a change and updated in its second cell; k2 is deleted;
+    # one code is in lower case, one transaction number is no number, and one line is short.
+    lines = [
+        (1, 1, "t1|7|I|u|||k1|a"),
+        (1, 2, 't2|7|U|u|k1|a|" k1"|a'),
+        (2, 1, "t3|7|U|u|k1|a|k1|"),
+        (2, 2, "t4|8|D|u|k2|b||"),
+        (2, 3, "t5|x8|i|u|k2|b|k9|b"),
+        (2, 4, "t6|8|D|u|k2"),
+    ]
+    landings = [(1, 1, "d/in1", "f", t0), (2, 1, "d/in1", "g", t0), (2, 1, "d/in1", "g", t0)]
+    write_tables(spark, folder, [(1, 1, "d/in1", "meta.csv", names)], lines, landings)
+
+    def rows(query) -> set[tuple]:
+        return {tuple(r) for r in query(spark, folder).collect()}
+
+    assert rows(keys_and_copies.transaction_summary) == {(7, 3, 1, 2, "t1", "t3", 1, 2, 0), (8, 1, 1, 1, "t4", "t4", 0, 0, 1)}
+    assert rows(keys_and_copies.hot_keys_top) == {(1, 1, "k1", 3), (1, 2, "k2", 2)}
+    assert rows(audits.unknown_op_codes) == {(1, "i", 1)}
+    assert rows(entity_state.noop_updates) == {(1, 1, 2, hashlib.md5(b"k1").hexdigest())}
+    assert rows(entity_state.column_change_frequency) == {(1, 0, "c6", 2, 0), (1, 1, "c7", 2, 1)}

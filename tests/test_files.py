@@ -304,3 +304,17 @@ def test_partitioned_write_gathers_dates(spark, workdir):
     out = new_path(workdir, "by-date")
     assert norm.normalize_partitioned(spark, [d], out, key_cols=1, width=16, sidecar_name=None).count() == 48
     assert len(files.list_files(spark, f"{out}/*", glob="part-*")) == len(days)
+
+
+def test_width_taken_from_most_records(spark, zone):
+    # The short and the long row of the second folder don't decide the width, nor do the sidecars' lines.
+    assert norm.common_width(spark, zone, "meta.csv") == 16
+    inferred = norm.normalized_changes(spark, zone, key_cols=2, infer_width=True)
+    given = norm.normalized_changes(spark, zone, key_cols=2, width=16)
+    assert sorted(map(str, inferred.collect())) == sorted(map(str, given.collect()))
+
+
+def test_width_needs_records(spark, workdir):
+    write_file(os.path.join(workdir, "blank", "x.csv"), "\n \n")
+    with pytest.raises(ValueError, match="no records"):
+        norm.normalized_changes(spark, [os.path.join(workdir, "blank")], key_cols=1, sidecar_name=None, infer_width=True)

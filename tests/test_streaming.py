@@ -86,3 +86,13 @@ def test_windowed_counts_drop_records_later_than_the_watermark(spark, workdir):
     # Hour 1 is closed and complete; the hour-2 record arrived after the watermark passed it and is dropped;
     # hours 9 and 20 are still open (the watermark is at hour 14).
     assert rows == [(1, "I", 1), (1, "U", 1), (9, "I", 1)]
+
+
+def test_unfinished_state_versions_do_not_count(spark, workdir):
+    table = new_path(workdir, "versions")
+    assert jobs.latest_version(spark, table) is None
+    for version in (2, 10):
+        spark.range(1).write.parquet(f"{table}/v={version}")
+    write_file(os.path.join(table, "v=11", "part-00000.parquet"), "half written")
+    assert jobs.latest_version(spark, table) == 10
+    assert jobs.latest_version(spark, table, before=10) == 2
