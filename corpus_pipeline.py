@@ -9,7 +9,8 @@ result is written before the next one reads it:
 4. sources are mixed to target weights, with repeats;
 5. texts become token ids.
 
-All stages but the last return the columns of ``documents``.
+All stages but the last return the columns of ``documents``. Ids may repeat or be
+null: every stage treats each row by its own content.
 """
 
 from __future__ import annotations
@@ -24,30 +25,35 @@ from changeyard.llm.tables import stored
 
 
 def drop_unfit(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the quality judgement keeps. Ids must be unique; a null text is an empty one."""
+    """Keep the documents that the quality judgement keeps. A null text is an empty one."""
     labels = quality.fit_for_training(spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    judged = quality.judge(docs, quality.train_on(docs, labels))
-    return _only(docs, judged.where("keep"))
+    rows = _keyed(docs)
+    judged = quality.judge(rows, quality.train_on(docs, labels), id_column="row")
+    return rows.join(judged.where("keep").select("row"), "row", "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group linked by five-word n-grams at 0.8."""
-    return _only(docs, ngram_join.link_similar(docs).where("doc_id = component_id"))
+    """Keep one row of each group linked by five-word n-grams at 0.8: one with the smallest id. Of repeated rows one stays."""
+    rows = _keyed(docs)
+    kept = ngram_join.link_similar(rows, id_column="row").where("row = component_id")
+    return rows.dropDuplicates(["row"]).join(kept.select("row"), "row", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut word sequences of 50 that occur more than once. Texts that lose none stay as they were."""
-    cut = substring_dedup.remove_repeated_words(docs, length=50).where("n_removed > 0").select("doc_id", "kept_text").dropDuplicates(["doc_id"])
+    rows = _keyed(docs)
+    cut = substring_dedup.remove_repeated_words(rows, length=50, id_column="row").where("n_removed > 0").select("row", "kept_text").dropDuplicates(["row"])
     text = F.when(F.col("kept_text").isNotNull(), F.col("kept_text")).otherwise(F.col("text"))
-    return docs.join(cut, "doc_id", "left").withColumns({"text": text, "n_chars": F.when(F.col("kept_text").isNotNull(), F.length(text)).otherwise(F.col("n_chars"))}).select(docs.columns)
+    return rows.join(cut, "row", "left").withColumns({"text": text, "n_chars": F.when(F.col("kept_text").isNotNull(), F.length(text)).otherwise(F.col("n_chars"))}).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mix one and a half times the words left, no source more than twice; a document taken twice is there twice."""
-    sized = docs.withColumn("size", mixing.word_count(F.col("text")))
-    copies = mixing.mix_sources(sized, mixing.rotating_weights(docs), share=1.5, max_epochs=2.0)
-    taken = copies.where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return docs.join(taken.drop("copy"), "doc_id").select(docs.columns)
+    rows = _keyed(docs)
+    sized = rows.withColumn("size", mixing.word_count(F.col("text")))
+    copies = mixing.mix_sources(sized, mixing.rotating_weights(docs), share=1.5, max_epochs=2.0, id_column="row")
+    taken = copies.where("copies > 0").select("row", F.col("copies").cast("int").alias("copies")).dropDuplicates(["row"])
+    return rows.join(taken, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +61,13 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return bpe.encode(docs, bpe.vocabulary())
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``row``, which tells rows apart even if they share an id or have none; only rows alike in all columns share it.
+
+    It sorts by id, null last. As a struct it is never null itself, so joins on it match null ids too.
+    """
+    values = [value for c in docs.columns for value in (F.col(c), F.isnull(c))]
+    return docs.withColumn("row", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(*values).alias("digest")))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
