@@ -135,10 +135,10 @@ def _search(k: int, norm: float):
         found = []
         if len(pages) and len(queries):
             tree = Tree(pages.combine_chunks(), norm)
-            for own, query in zip(queries["vec_id"].to_pylist(), queries["vector"].to_pylist(), strict=True):
+            for key, own, query in zip(*(queries[c].to_pylist() for c in ("query", "vec_id", "vector")), strict=True):
                 ids, scores = tree.search(own, np.array(query), k)
-                found += [(own, int(i), int(s)) for i, s in zip(ids, scores, strict=True)]
-        return pa.table([pa.array(c, pa.int64()) for c in (zip(*found, strict=True) if found else ([], [], []))], names=["query_id", "vec_id", "score"])
+                found += [(key, own, int(i), int(s)) for i, s in zip(ids, scores, strict=True)]
+        return pa.table([pa.array(c, pa.int64()) for c in (zip(*found, strict=True) if found else ([], [], [], []))], names=["query", "query_id", "vec_id", "score"])
 
     return run
 
@@ -149,7 +149,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     Both tables hold ``vec_id`` and ``vector`` (whole numbers as doubles; a shorter vector counts
     as padded with zeros). A query's own id is no candidate. Returns ``query_id``, ``rank`` from
     1, ``vec_id`` and ``score``; equal scores rank by smaller id, and a query with fewer
-    candidates has fewer rows. Repeated rows are candidates of their own.
+    candidates has fewer rows. Repeated rows are candidates of their own. Queries alike in id and
+    vector are one query; those that share only the id each have their own ranks under it.
     """
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     n, width, norm = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(square)).first()
@@ -162,14 +163,15 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     shards, query_blocks = -(-n // SHARD_ROWS), -(-(queries.count() or 1) // QUERY_BLOCK)
     shard = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shards)).alias("shard")
     pages = stored(vectors.select("vec_id", padded(F.sqrt(F.lit(norm) - square)), shard).groupBy("shard").applyInArrow(_build, _PAGE), "pages")
-    asked = queries.select("vec_id", padded(F.lit(0.0)), F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).alias("block"))
+    asked = queries.select("vec_id", padded(F.lit(0.0))).distinct()
+    asked = asked.select("*", F.xxhash64("vec_id", "vector").alias("query"), F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).alias("block"))
     found = (
         pages.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)).cast("array<bigint>")))
         .groupBy("shard", "block")
         .cogroup(asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<bigint>"))).groupBy("shard", "block"))
-        .applyInArrow(_search(k, norm), "query_id bigint, vec_id bigint, score bigint")
+        .applyInArrow(_search(k, norm), "query bigint, query_id bigint, vec_id bigint, score bigint")
     )
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

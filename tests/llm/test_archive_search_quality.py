@@ -50,6 +50,14 @@ def test_top_products_match_all_pairs(spark, monkeypatch):
     assert [tuple(r) for r in usable] == [(5, [-1.0, 128.0])]
 
 
+def test_repeated_queries_are_searched_once(spark):
+    table = spark.createDataFrame([(k, [float(k), float(-k)]) for k in range(12)], "vec_id bigint, vector array<double>")
+    queries = spark.createDataFrame([(3, [1.0, 0.0]), (3, [1.0, 0.0]), (3, [0.0, 1.0])], table.schema)
+    up = [(3, rank + 1, k, k) for rank, k in enumerate([11, 10, 9, 8, 7])]
+    down = [(3, rank + 1, k, -k) for rank, k in enumerate([0, 1, 2, 4, 5])]
+    assert sorted(tuple(r) for r in metric_tree.top_products(table, queries).collect()) == sorted(up + down)
+
+
 def test_sketches_recover_all_differences():
     pick = random.Random(4)
     olds = [{pick.getrandbits(64) for _ in range(pick.choice([0, 1, 5, 40, 300]))} for _ in range(50)]
