@@ -202,12 +202,17 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
     return encoded.mapInArrow(_decode(definition), f"{fields}, decoded string")
 
 
-def vocabulary(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
-    """The content of a vocabulary file, from ``folder`` or the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+def vocabulary_file(name: str, folder: str | None = None) -> bytes:
+    """The content of a tokenizer's file, from ``folder`` or the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def vocabulary(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
+    """The content of a JSON vocabulary."""
+    return vocabulary_file(name, folder).decode()
+
+
 def encoding_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the number of its tokens and digests of its ids and of the decoded text."""
     definition = vocabulary()
