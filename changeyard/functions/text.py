@@ -6,6 +6,8 @@ whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from pyspark.sql import functions as F
 # form feed and carriage return.
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 
+# Every Unicode space and separator (categories Zs, Zl and Zp); all lie below U+3001.
+SEPARATORS = "".join(chr(i) for i in range(0x3001) if unicodedata.category(chr(i)) in ("Zs", "Zl", "Zp"))
+
 # The 33 characters U+0000 to U+0020: the C0 controls and space.
 CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
 
@@ -20,6 +25,10 @@ CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
 # and form feed.
 DELETED = '"\x0c'
 
+# White space before one of the separators U+0085, U+2028 and U+2029 that ends the text. The match
+# begins where the white space does, so long blank stretches are read once.
+_BEFORE_SEPARATOR = f"[{ASCII_SPACE}](?<![{ASCII_SPACE}]{{2}})[{ASCII_SPACE}]*+(?=[\x85\u2028\u2029]\\z)"
+
 # A line is blank when it holds no character above U+0020.
 _CONTENT = r"[^\x00-\x20]"
 
@@ -33,23 +42,32 @@ def has_content(line: Column | str) -> Column:
     return _col(line).rlike(_CONTENT)
 
 
+def _without_deleted(c: Column | str) -> Column:
+    return F.regexp_replace(F.translate(_col(c), DELETED, ""), _BEFORE_SEPARATOR, "")
+
+
 def cleanse_whitespace(c: Column | str) -> Column:
     """Delete ``"`` and form feeds, then strip ASCII whitespace from both ends.
 
-    Null stays null and ``'""'`` becomes the empty string. Characters such as
-    U+0001, U+00A0 and U+2028 survive, at the edges too.
+    A U+0085, U+2028 or U+2029 at the very end stays, and whitespace directly before
+    it goes. Null stays null and ``'""'`` becomes the empty string. Other characters,
+    such as U+0001 and U+00A0, survive, at the edges too.
     """
-    return F.btrim(F.translate(_col(c), DELETED, ""), F.lit(ASCII_SPACE))
+    return F.btrim(_without_deleted(c), F.lit(ASCII_SPACE))
 
 
 def cleanse_cell(c: Column | str) -> Column:
     """Cleanse one cell: :func:`cleanse_whitespace`, then strip U+0000..U+0020.
 
     ASCII whitespace is a subset of U+0000..U+0020, so one strip of the wider
-    set gives the same result as stripping both in turn. The result is
-    idempotent.
+    set gives the same result as stripping both in turn.
     """
-    return F.btrim(F.translate(_col(c), DELETED, ""), F.lit(CONTROL_AND_SPACE))
+    return F.btrim(_without_deleted(c), F.lit(CONTROL_AND_SPACE))
+
+
+def strip_separators(c: Column | str) -> Column:
+    """Strip Unicode spaces and separators from both ends, as when values are compared."""
+    return F.btrim(_col(c), F.lit(SEPARATORS))
 
 
 def split_cells(line: Column | str, delimiter: str = "|") -> Column:
@@ -129,4 +147,5 @@ def cleanse_cell_sql(expr: str) -> str:
     building one SQL projection is several times cheaper than building as many
     Column objects.
     """
-    return f"btrim(translate({expr}, '{_sql_chars(DELETED)}', ''), '{_sql_chars(CONTROL_AND_SPACE)}')"
+    kept = f"regexp_replace(translate({expr}, '{_sql_chars(DELETED)}', ''), '{_sql_chars(_BEFORE_SEPARATOR)}', '')"
+    return f"btrim({kept}, '{_sql_chars(CONTROL_AND_SPACE)}')"

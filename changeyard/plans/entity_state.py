@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeyard.functions.keys import composite_key
+from changeyard.functions.text import cleanse_cell, split_cells
 from changeyard.operators import state as st
 from changeyard.plans.audits import FIRST_DIR_NAMES_SQL
 from changeyard.plans.sqltext import VALID_CHANGE_RECORDS, ccell, clean
@@ -42,49 +43,53 @@ def image_names(t: ld.LandingTables, feed_id: int) -> list[str]:
 
 
 def ordered_changes(t: ld.LandingTables, feed_id: int = ACCT, ops: tuple[str, ...] = OPS) -> DataFrame:
-    """Valid records of a feed with op in ``ops``, their keys, after image and order."""
+    """Valid records of a feed with op in ``ops``, their keys and order.
+
+    The order holds the raw line, from which :func:`image_of` reads the images, so
+    that shuffles carry each record once.
+    """
     recs = ld.valid_change_records(t, [feed_id]).filter(F.col("op").isin(*ops))
-    txn = ld.clean_cell(1).try_cast("bigint")
     return recs.select(
         "file_id",
         "line_no",
-        "line",
         "op",
-        "commit_ts",
-        txn.alias("txn_id"),
         ld.image_cells("before", F.col("key_cols")).alias("before_key"),
         ld.image_cells("after", F.col("key_cols")).alias("after_key"),
-        ld.image_cells("after").alias("image"),
         F.struct(
-            F.col("commit_ts"), txn.alias("txn_id"), F.col("line"), F.col("file_id"), F.col("line_no")
+            F.col("commit_ts"), ld.clean_cell(1).try_cast("bigint").alias("txn_id"), F.col("line"), F.col("file_id"), F.col("line_no")
         ).alias("ord"),
     )
 
 
-_PAYLOAD = ["image", "commit_ts", "txn_id"]
+def image_of(feed: dict, line: F.Column, image: str = "after") -> F.Column:
+    """The cleansed cells of a raw record's ``before`` or ``after`` image."""
+    start = feed["header_cols"] + (feed["image_cols"] if image == "after" else 0)
+    cells = F.slice(split_cells(line), start + 1, feed["image_cols"])
+    return F.transform(cells, lambda c: cleanse_cell(F.nullif(c, F.lit(""))))
 
 
 def state_events(t: ld.LandingTables, feed_id: int = ACCT, until: str | None = None) -> DataFrame:
     changes = ordered_changes(t, feed_id)
     if until is not None:
-        changes = changes.filter(F.col("commit_ts") <= F.lit(until))
-    return st.change_events(changes, _PAYLOAD)
+        changes = changes.filter(F.col("ord.commit_ts") <= F.lit(until))
+    return st.change_events(changes, [])
 
 
 def state_table(events: DataFrame) -> DataFrame:
     """Last event per key, removals included (the mergeable form of the state)."""
-    return st.latest_per_key(events, _PAYLOAD)
+    return st.latest_per_key(events, [])
 
 
-def present(state: DataFrame, names: list[str], with_txn: bool = True, with_hash: bool = True) -> DataFrame:
+def present(t: ld.LandingTables, state: DataFrame, feed_id: int, with_txn: bool = True, with_hash: bool = True) -> DataFrame:
     """Live rows of a state table under the image's column names."""
-    cols = [F.col("image")[i].alias(n) for i, n in enumerate(names)]
-    cols.append(F.col("commit_ts").alias(CURRENT_TS))
+    rows = st.live(state).select("key", "ord", image_of(ld.feed_row(t, feed_id), F.col("ord.line")).alias("image"))
+    cols = [F.col("image")[i].alias(n) for i, n in enumerate(image_names(t, feed_id))]
+    cols.append(F.col("ord.commit_ts").alias(CURRENT_TS))
     if with_txn:
-        cols.append(F.col("txn_id").alias(CURRENT_TXN))
+        cols.append(F.col("ord.txn_id").alias(CURRENT_TXN))
     if with_hash:
         cols.append(F.md5(F.array_join("key", "~", "null")).alias("pk_hash"))
-    return st.live(state).select(*cols)
+    return rows.select(*cols)
 
 
 def write_table(df: DataFrame, path: str, key: str) -> DataFrame:
@@ -95,7 +100,7 @@ def write_table(df: DataFrame, path: str, key: str) -> DataFrame:
 
 def current_state_rows(t: ld.LandingTables, feed_id: int = ACCT) -> DataFrame:
     """Current row of every live key, not yet written."""
-    return present(state_table(state_events(t, feed_id)), image_names(t, feed_id))
+    return present(t, state_table(state_events(t, feed_id)), feed_id)
 
 
 def current_state(spark: SparkSession, folder: str, feed_id: int = ACCT, out_dir: str | None = None) -> DataFrame:
@@ -126,10 +131,10 @@ def incremental_upsert(
     late = _restrict_landings(t, F.col("landed_at") > c)
     run1 = f"{base}/v1"
     write_state(state_table(state_events(early, feed_id)), run1)
-    merged = st.merge_state(spark.read.parquet(run1), state_events(late, feed_id), _PAYLOAD)
+    merged = st.merge_state(spark.read.parquet(run1), state_events(late, feed_id), [])
     run2 = f"{base}/v2"
     write_state(merged, run2)
-    return present(spark.read.parquet(run2), image_names(t, feed_id))
+    return present(t, spark.read.parquet(run2), feed_id)
 
 
 def _uid() -> str:
@@ -145,7 +150,7 @@ def _restrict_landings(t: ld.LandingTables, cond) -> ld.LandingTables:
 def state_as_of(spark: SparkSession, folder: str, at: str = "2026-03-20 00:00:00.000000", feed_id: int = ACCT) -> DataFrame:
     """Keys live as of commit time ``at`` (compared as text), whenever their files landed."""
     t = ld.LandingTables.load(spark, folder)
-    return present(state_table(state_events(t, feed_id, until=at)), image_names(t, feed_id), with_txn=False, with_hash=False)
+    return present(t, state_table(state_events(t, feed_id, until=at)), feed_id, with_txn=False, with_hash=False)
 
 
 def change_history_scd2(spark: SparkSession, folder: str, feed_id: int = ACCT, out_dir: str | None = None) -> DataFrame:
@@ -161,9 +166,10 @@ def history_rows(t: ld.LandingTables, feed_id: int = ACCT) -> DataFrame:
     # Repeated lines count once: keep one copy of each line, the first in order.
     changes = changes.withColumn("ord", F.struct("ord.commit_ts", "ord.txn_id", "ord.line"))
     # One shuffle on (key, bucket) serves both the dedup and the neighbour window.
-    events = st.bucketed(st.change_events(changes, _PAYLOAD)).dropDuplicates(["key", "_b", "kind", "ord"])
+    events = st.bucketed(st.change_events(changes, [])).dropDuplicates(["key", "_b", "kind", "ord"])
     with_next = st.neighbour(events, F.col("ord.commit_ts"), "valid_to", "lead")
-    versions = with_next.filter(F.col("kind") == st.SET)
+    image = image_of(ld.feed_row(t, feed_id), F.col("ord.line"))
+    versions = with_next.filter(F.col("kind") == st.SET).select("valid_to", F.col("ord.commit_ts").alias("commit_ts"), image.alias("image"))
     return versions.select(
         F.col("image")[0].alias(names[0]),
         F.col("commit_ts").alias("valid_from"),
@@ -199,17 +205,21 @@ def change_sequence_anomalies(spark: SparkSession, folder: str, feed_id: int = A
     return ev.select(F.col("key")[0].alias(key_col), "file_id", "line_no", kind.alias("kind")).filter(F.col("kind").isNotNull())
 
 
-def key_change_chains(spark: SparkSession, folder: str, feed_id: int = ACCT) -> DataFrame:
-    """Each changed key's final identity after following key-changing updates."""
-    t = ld.LandingTables.load(spark, folder)
-    checkpoint_dir(spark)
+def resolved_keys(t: ld.LandingTables, feed_id: int = ACCT) -> DataFrame:
+    """Each changed key (``src``) with its ``final`` key and the number of ``hops`` to it; both null on a cycle."""
+    checkpoint_dir(t.feeds.sparkSession)
     changes = ordered_changes(t, feed_id, ops=("U",))
     src, dst = F.col("before_key")[0], F.col("after_key")[0]
     edges = changes.filter(src.isNotNull() & dst.isNotNull() & (src != dst))
     last = edges.groupBy(src.alias("src")).agg(F.max(F.struct("ord", dst.alias("dst"))).alias("m"))
-    resolved = st.resolve_chains(last.select("src", F.col("m.dst").alias("dst")))
+    return st.resolve_chains(last.select("src", F.col("m.dst").alias("dst")))
+
+
+def key_change_chains(spark: SparkSession, folder: str, feed_id: int = ACCT) -> DataFrame:
+    """Each changed key's final identity after following key-changing updates."""
+    t = ld.LandingTables.load(spark, folder)
     key_col = image_names(t, feed_id)[0]
-    return resolved.select(
+    return resolved_keys(t, feed_id).select(
         F.col("src").alias(key_col), F.col("final").alias("final_" + key_col), F.col("hops").cast("int").alias("hops")
     )
 

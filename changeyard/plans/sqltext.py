@@ -6,14 +6,19 @@ modules that use them.
 
 from __future__ import annotations
 
-# Cleansing: delete " and form feed, then strip U+0000..U+0020 from both ends.
-def clean(expr: str) -> str:
+def without_quotes(expr: str) -> str:
+    """Delete " and form feed, and the white space right before a final U+0085, U+2028 or U+2029."""
     return (
         "regexp_replace(replace(replace(" + expr + ", '\"', ''), chr(12), ''), "
-        "'^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+        "'[ \\t\\n\\x0B\\x0C\\r]+([\x85\u2028\u2029])$', '\\1')"
     )
 
 
+def clean(expr: str) -> str:
+    """A cleansed cell: without quotes, then without U+0000..U+0020 at both ends."""
+    return "regexp_replace(" + without_quotes(expr) + ", '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
 def cell(i: int, cells: str = "cells") -> str:
     """Raw cell i (0-based) of a DuckDB list; null when missing or empty."""
     return f"nullif({cells}[{i + 1}], '')"

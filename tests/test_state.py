@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import random
+import re
 
 import pytest
 
@@ -74,7 +75,8 @@ def write_zone(spark, folder: str, files) -> None:
 def clean(v: str) -> str | None:
     if v == "":
         return None
-    return v.replace('"', "").replace("\x0c", "").strip("".join(chr(i) for i in range(0x21)))
+    v = re.sub("[ \t\n\x0b\r]+([\x85\u2028\u2029])\\Z", r"\1", v.replace('"', "").replace("\x0c", ""))
+    return v.strip("".join(chr(i) for i in range(0x21)))
 
 
 def parsed(files):
