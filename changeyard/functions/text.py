@@ -82,6 +82,12 @@ def cell_at(cells: Column | str, position: int) -> Column:
     return F.nullif(F.get(_col(cells), F.lit(position)), F.lit(""))
 
 
+def leading_cell(line: Column | str, position: int, delimiter: str = "|") -> Column:
+    """Raw cell ``position`` of a line that has it, found without splitting the rest."""
+    head = F.substring_index(_col(line), delimiter, position + 1)
+    return head if position == 0 else F.substring_index(head, delimiter, -1)
+
+
 def delimiter_cell_count(line: Column | str, delimiter: str = "|") -> Column:
     """Number of cells of a line split at every delimiter: delimiters plus one."""
     line = _col(line)

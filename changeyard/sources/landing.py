@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeyard.functions.text import cell_at, cleanse_cell, has_content, split_cells
+from changeyard.functions.text import cell_at, cleanse_cell, delimiter_cell_count, has_content, leading_cell, split_cells
 from changeyard.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
 
 # Declared schemas of the landing tables (reading with them skips schema inference).
@@ -199,12 +199,15 @@ def clean_cell(i: int | Column, cells: str = "cells") -> Column:
 def valid_change_records(t: LandingTables, feed_ids: list[int] | None = None) -> DataFrame:
     """Change records with exactly W cells whose cleansed first cell is not the header name.
 
-    Adds ``op`` and ``commit_ts`` (cleansed cells 2 and 0) for convenience.
+    Adds ``op`` and ``commit_ts`` (cleansed cells 2 and 0) for convenience. These and the
+    width are read from the line itself, so that filters on them, which Spark moves
+    below the split, don't split lines a second time.
     """
-    recs = change_records(t, feed_ids)
-    c0 = clean_cell(0)
-    return recs.filter((F.size("cells") == F.col("W")) & ~c0.eqNullSafe(F.lit(HEADER_MARKERS[0]))).select(
-        "*", c0.alias("commit_ts"), clean_cell(2).alias("op")
+    files = files_with_feed(t, CHANGE, feed_ids).select("file_id", "feed_id", "landed_at", "W", "m", "k", "key_cols")
+    lines = lines_of(t.change_lines, files, t.landing_bound()).filter(delimiter_cell_count("line") == F.col("W"))
+    commit_ts, op = (cleanse_cell(F.nullif(leading_cell("line", i), F.lit(""))) for i in (0, 2))
+    return lines.filter(~commit_ts.eqNullSafe(F.lit(HEADER_MARKERS[0]))).select(
+        "*", split_cells("line").alias("cells"), commit_ts.alias("commit_ts"), op.alias("op")
     )
 
 

@@ -11,10 +11,10 @@ from collections import Counter
 import duckdb
 import pytest
 
-from changeyard.plans import audits, entity_state, keys_and_copies, record_queries, sketches
+from changeyard.plans import account_reports, audits, entity_state, extract_state, keys_and_copies, record_queries, sketches
 
 TABLES = ["feeds", "sidecars", "landings", "change_lines", "extract_lines"]
-MODULES = [record_queries, audits, keys_and_copies, entity_state]
+MODULES = [record_queries, audits, keys_and_copies, entity_state, account_reports, extract_state]
 SKIP = {"WIDTH_QUARANTINE_SQL", "INCREMENTAL_UPSERT_SQL"}
 
 
@@ -35,6 +35,8 @@ def _norm(v):
         return round(float(v), 6)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
