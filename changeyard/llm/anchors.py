@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeyard.llm.tables import stored
@@ -86,23 +86,19 @@ def run_batch(keys: np.ndarray, rolling: Rolling, bounds: np.ndarray, length: in
     )
 
 
-def judged_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def judged_runs(runs: DataFrame, *facts: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Sort the runs that share an anchor into those repeated as a whole and those to look into.
 
-    Returns the runs repeated as a whole (``row_key, start, n``), and the runs in
-    which single windows still have to be compared (``row_key, start, n, anchor,
-    whole``). The second also holds one copy of each whole run that a partly
-    repeated run of the same anchor may match.
+    Returns the runs with a shared anchor; their distinct paths (``anchor, path, uses``
+    and the aggregates ``facts``), which repeat as a whole if they have two uses or
+    more; and the runs in which single windows still have to be compared (``row_key,
+    start, n, anchor, whole``). The last also hold one copy of each whole run that a
+    partly repeated run of the same anchor may match.
     """
     anchors = stored(runs.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1").select("anchor"), "shared-anchors")
     shared = stored(runs.join(anchors, "anchor", "left_semi"), "shared-runs")
-    paths = stored(
-        shared.groupBy("anchor", "path").agg(
-            (F.count("*") > 1).alias("whole"), F.min(F.struct("row_key", "start", "n")).alias("sample")
-        ),
-        "paths",
-    )
-    whole = shared.join(paths.where("whole").select("anchor", "path"), ["anchor", "path"], "left_semi")
-    parting = paths.where("not whole").select("anchor").distinct()
-    unclear = paths.join(parting, "anchor", "left_semi").select("sample.*", "anchor", "whole")
-    return whole.select("row_key", "start", "n"), unclear
+    sample = F.min(F.struct("row_key", "start", "n")).alias("sample")
+    paths = stored(shared.groupBy("anchor", "path").agg(F.count("*").alias("uses"), sample, *facts), "paths")
+    parting = paths.where("uses = 1").select("anchor").distinct()
+    unclear = paths.join(parting, "anchor", "left_semi").select("sample.*", "anchor", (F.col("uses") > 1).alias("whole"))
+    return shared, paths, unclear

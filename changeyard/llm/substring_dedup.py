@@ -1,12 +1,15 @@
 """Remove long word sequences that a corpus repeats, by compacting a De Bruijn graph.
 
 Every window of k consecutive words is an edge of the corpus's De Bruijn graph.
-Edges that follow one another around one anchor are compacted into a path
-before anything is shuffled (see ``anchors``). Joins on path digests find the
-paths that the corpus repeats as a whole. Where a repeated path branches off,
-only part of its edges are repeated: those few paths are expanded again and
-their edges counted one by one. The surviving edges carry their source
-coordinates, which merge into the repeated spans of each document.
+Edges that follow one another around one anchor are shuffled as one piece (see
+``anchors``). Pieces that the corpus repeats and that always follow one another
+are joined into a path without branches, by joins that double the length of the
+known part in each round. A repeated passage then costs one row in each document
+that holds it: where the path begins there, and how long it is.
+
+Where a repeated piece branches off, only part of its edges are repeated: those few
+pieces are expanded again and their edges counted one by one. Paths and edges
+carry their source coordinates, which merge into the repeated spans of each document.
 """
 
 from __future__ import annotations
@@ -19,22 +22,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeyard.llm.anchors import RUNS, keyed, run_batch, judged_runs
+from changeyard.llm.tables import stored
 from changeyard.llm.textcodes import Rolling, Words, blocks, signed
 
 GRAM_WORDS = 7
 
 
-def _paths(length: int):
+def _pieces(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch["row_key"].to_numpy()
             for first, last, data, offsets in blocks(batch["text"]):
                 words = Words(data, offsets)
-                yield run_batch(keys[first:last], Rolling(words.digests), words.bounds, length, min(GRAM_WORDS, length))
+                runs = run_batch(keys[first:last], Rolling(words.digests), words.bounds, length, min(GRAM_WORDS, length))
+                key, start, n, path = (runs[name].to_numpy() for name in ("row_key", "start", "n", "path"))
+                follows = np.zeros(len(key), bool)
+                follows[:-1] = (key[1:] == key[:-1]) & (start[1:] == start[:-1] + n[:-1])
+                yield runs.append_column("next", pa.array(np.roll(path, -1), mask=~follows))
 
     return run
 
 
+def nonbranching_paths(pieces: DataFrame) -> DataFrame:
+    """Compact pieces that always follow one another.
+
+    ``pieces`` holds distinct ones: ``anchor``, ``path``, their number of ``uses``, their
+    length ``n`` and ``next``, the piece that follows all uses, or null. Returns the
+    first piece of each path and the path's whole length as ``n``.
+
+    A piece goes on into its next one if that has as many uses. Then each use of either
+    is one of both. A text ends somewhere, so no path is a circle.
+    """
+    after = pieces.select(F.col("path").alias("next"), F.col("uses").alias("next_uses"))
+    onward = F.when(F.col("uses") == F.col("next_uses"), F.col("next"))
+    linked = stored(pieces.join(after, "next", "left").select("anchor", "path", "n", onward.alias("next")), "linked-pieces")
+    known = linked.select("path", "n", "next")
+    while not known.where("next is not null").isEmpty():
+        beyond = known.select(F.col("path").alias("next"), F.col("n").alias("more"), F.col("next").alias("beyond"))
+        longer = known.join(beyond, "next").select("path", (F.col("n") + F.col("more")).alias("n"), F.col("beyond").alias("next"))
+        known = stored(known.where("next is null").union(longer), "path-lengths")
+    inner = linked.where("next is not null").select(F.col("next").alias("path"))
+    return linked.select("anchor", "path").join(inner, "path", "left_anti").join(known.select("path", "n"), "path")
+
+
 def _edges(length: int):
     """Expand runs into single edges."""
 
@@ -102,16 +132,22 @@ def remove_repeated_words(documents: DataFrame, length: int, id_column: str = "d
     windows all repeat. Other columns are ignored.
     """
     texts = keyed(documents, id_column, text_column)
-    whole, unclear = judged_runs(texts.select("row_key", "text").mapInArrow(_paths(length), RUNS))
+    # the piece that follows every use, if it is the same one
+    only = F.when((F.count("next") == F.count("*")) & (F.min("next") == F.max("next")), F.min("next")).alias("next")
+    runs = texts.select("row_key", "text").mapInArrow(_pieces(length), f"{RUNS}, next bigint")
+    shared, pieces, unclear = judged_runs(runs, F.min("n").cast("bigint").alias("n"), only)
+    paths = nonbranching_paths(pieces.where("uses > 1").select("anchor", "path", "uses", "n", "next"))
+    whole = shared.drop("n").join(paths, ["anchor", "path"]).select("row_key", "start", "n")
     branching = unclear.groupBy("row_key").agg(F.collect_list(F.struct("start", "n", "anchor", "whole")).alias("runs"))
+    # with the same columns as in the last join, both share one exchange of the texts
     edges = (
         texts.join(branching, "row_key")
-        .select("row_key", "text", "runs")
+        .select("id", "row_key", "text", "runs")
         .mapInArrow(_edges(length), "row_key bigint, start int, anchor bigint, edge bigint, whole boolean")
     )
     repeated = edges.groupBy("anchor", "edge").agg(F.sum(F.when(F.col("whole"), 2).otherwise(1)).alias("uses")).where("uses > 1")
     spans = (
-        whole.union(edges.join(repeated, ["anchor", "edge"], "left_semi").select("row_key", "start", F.lit(1).alias("n")))
+        whole.union(edges.join(repeated, ["anchor", "edge"], "left_semi").select("row_key", "start", F.lit(1).cast("bigint").alias("n")))
         .groupBy("row_key")
         .agg(F.collect_list(F.struct("start", "n")).alias("spans"))
     )

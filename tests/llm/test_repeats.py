@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from changeyard.llm.substring_dedup import remove_repeated_words
+from changeyard.llm.substring_dedup import nonbranching_paths, remove_repeated_words
 from changeyard.llm.suffix_dedup import common_prefixes, remove_repeated_bytes, suffix_array
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -63,3 +63,12 @@ def test_suffix_array_and_common_prefixes():
     for a, b in zip(order[:-1], order[1:], strict=True):
         x, y = suffixes[a][0][:-1], suffixes[b][0][:-1]
         assert shared[b] == next((k for k, (p, q) in enumerate(zip(x, y, strict=False)) if p != q), min(len(x), len(y)))
+
+
+def test_pieces_are_joined_up_to_the_next_branch(spark):
+    # made-up pieces: 1-2-3-4 always follow one another; 5 leads to 6, which is also reached otherwise; 7 stands alone
+    rows = [(9, 1, 3, 10, 2), (9, 2, 3, 5, 3), (9, 3, 3, 7, 4), (9, 4, 3, 1, 8), (9, 5, 2, 4, 6), (9, 6, 5, 6, None), (9, 7, 2, 2, None)]
+    pieces = spark.createDataFrame(rows, "anchor bigint, path bigint, uses bigint, n bigint, next bigint")
+    found = {r["path"]: r["n"] for r in nonbranching_paths(pieces).collect()}
+    assert found == {1: 23, 5: 4, 6: 6, 7: 2}
+    assert nonbranching_paths(pieces.limit(0)).count() == 0
