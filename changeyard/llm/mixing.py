@@ -103,7 +103,9 @@ def mix_sources(
         .groupBy("c.source")
         .agg(F.min(F.struct(off.alias("off"), "place", "id")).alias("fit"))
     )
-    copies = F.col("whole") + (F.col("extra") | F.coalesce(F.expr("c.id <=> fit.id and fit is not null"), F.lit(False))).cast("bigint")
+    # a source that is taken in whole repetitions leaves nothing over, not even for documents without words
+    over = F.col("extra") & F.expr("rest > 0 or source_size = 0")
+    copies = F.col("whole") + (over | F.coalesce(F.expr("c.id <=> fit.id and fit is not null"), F.lit(False))).cast("bigint")
     return chosen.alias("c").join(fit.alias("f"), F.expr("c.source <=> f.source"), "left").select(
         F.col("c.id").alias(id_column), "c.source", "size", "source_size", "target", copies.alias("copies")
     )

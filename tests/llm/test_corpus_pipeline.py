@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import corpus_pipeline
+from pyspark.sql import functions as F
 
 from ..conftest import new_path
 
@@ -59,6 +60,21 @@ def test_mix_takes_rows_not_ids(spark):
     assert taken[rows[0]] in (2, 4) and taken[rows[19]] in (2, 4)
 
 
+def test_extra_columns_and_empty_texts_come_through(spark, workdir):
+    """Names that the stages and operators use themselves, on rows made up for the test."""
+    folder = new_path(workdir, "labelled")
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    names = ["row", "copy", "copies", "kept_text", "document", "size", "id", "a.b"]
+    docs = table(spark, [(k, words(f"t{k}x", 60) if k % 3 else None) for k in range(30)])
+    docs = docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in names})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, docs, folder)
+        assert got.columns == docs.columns and got.schema.simpleString() == docs.schema.simpleString(), name
+        rows = got.collect()
+        assert rows and all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names)
+        assert max(Counter(r["doc_id"] for r in rows).values()) <= 2
+
+
 def test_every_row_is_encoded(spark):
     rows = [(1, "a tide"), (1, "a tide"), (1, "the rope"), (None, "a gull"), (None, None)]
     encoded = corpus_pipeline.encode(spark, table(spark, rows), "").collect()

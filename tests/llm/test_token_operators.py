@@ -49,7 +49,7 @@ def test_best_fit_takes_the_tightest_row():
 
 def test_water_level_and_sampling(spark):
     # made-up sources: a is too small for its share, null is a source too, c has no words
-    sizes = [("a", 10)] * 10 + [("b", 7)] * 100 + [(None, 5)] * 60 + [("c", None)]
+    sizes = [("a", 10)] * 10 + [("b", 7)] * 100 + [(None, 5)] * 60 + [("c", None)] + [("a", 0)] * 3
     table = spark.createDataFrame([(k, s, n) for k, (s, n) in enumerate(sizes)], "doc_id bigint, source string, size int")
     weights = spark.createDataFrame([("a", 3), ("b", 1), ("c", 2), (None, 3)], "source string, weight int")
     rows = mixing.mix_sources(table, weights, share=1.0, max_epochs=2.0).collect()
@@ -57,6 +57,7 @@ def test_water_level_and_sampling(spark):
     assert len(rows) == len(sizes) and {r["doc_id"]: r for r in rows} == {r["doc_id"]: r for r in again}
     targets = {r["source"]: r["target"] for r in rows}
     assert targets == {"a": 200.0, "b": 300.0, "c": 0.0, None: 600.0}
+    assert all(r["copies"] == 2 for r in rows if r["source"] == "a")  # those without words too
     taken = Counter()
     for r in rows:
         taken[r["source"]] += r["copies"] * r["size"]
