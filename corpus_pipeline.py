@@ -29,31 +29,32 @@ def drop_unfit(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = quality.fit_for_training(spark.read.parquet(f"{sf_dir}/labels.parquet"))
     rows = _keyed(docs)
     judged = quality.judge(rows, quality.train_on(docs, labels), id_column="row")
-    return rows.join(judged.where("keep").select("row"), "row", "left_semi").select(docs.columns)
+    return _documents(rows.join(judged.where("keep").select("row"), "row", "left_semi"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group linked by five-word n-grams at 0.8: one with the smallest id. Of repeated rows one stays."""
     rows = _keyed(docs)
     kept = ngram_join.link_similar(rows, id_column="row").where("row = component_id")
-    return rows.dropDuplicates(["row"]).join(kept.select("row"), "row", "left_semi").select(docs.columns)
+    return _documents(rows.dropDuplicates(["row"]).join(kept.select("row"), "row", "left_semi"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut word sequences of 50 that occur more than once. Texts that lose none stay as they were."""
     rows = _keyed(docs)
     cut = substring_dedup.remove_repeated_words(rows, length=50, id_column="row").where("n_removed > 0").select("row", "kept_text").dropDuplicates(["row"])
-    text = F.when(F.col("kept_text").isNotNull(), F.col("kept_text")).otherwise(F.col("text"))
-    return rows.join(cut, "row", "left").withColumns({"text": text, "n_chars": F.when(F.col("kept_text").isNotNull(), F.length(text)).otherwise(F.col("n_chars"))}).select(docs.columns)
+    left, document = F.col("kept_text"), F.col("document")
+    shorter = document.withField("text", left).withField("n_chars", F.length(left).cast(docs.schema["n_chars"].dataType))
+    return _documents(rows.join(cut, "row", "left").select(F.when(left.isNotNull(), shorter).otherwise(document).alias("document")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix one and a half times the words left, no source more than twice; a document taken twice is there twice."""
+    """Mix one and a half times the words left, no document more than twice; one taken twice is there twice."""
     rows = _keyed(docs)
     sized = rows.withColumn("size", mixing.word_count(F.col("text")))
     copies = mixing.mix_sources(sized, mixing.rotating_weights(docs), share=1.5, max_epochs=2.0, id_column="row")
     taken = copies.where("copies > 0").select("row", F.col("copies").cast("int").alias("copies")).dropDuplicates(["row"])
-    return rows.join(taken, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    return _documents(rows.join(taken, "row").select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,12 +63,19 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Add ``row``, which tells rows apart even if they share an id or have none; only rows alike in all columns share it.
+    """The columns that the stages read, the whole row as ``document``, and ``row``, which tells rows apart.
 
-    It sorts by id, null last. As a struct it is never null itself, so joins on it match null ids too.
+    Only rows alike in all columns share ``row``, even if ids repeat or are null. It sorts by
+    id, null last. As a struct it is never null itself, so joins on it match null ids too.
+    Columns inside ``document`` can have any name without clashing with those of an operator.
     """
-    values = [value for c in docs.columns for value in (F.col(c), F.isnull(c))]
-    return docs.withColumn("row", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(*values).alias("digest")))
+    values = [value for c in docs.columns for value in (F.col(f"`{c}`"), F.isnull(F.col(f"`{c}`")))]
+    row = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(*values).alias("digest"))
+    return docs.select("text", "lang", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), row.alias("row"))
+
+
+def _documents(rows: DataFrame) -> DataFrame:
+    return rows.select("document.*")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
