@@ -12,13 +12,14 @@ continuously or as an incremental batch (``availableNow``).
 * :func:`current_state_stream` keeps each key's latest event in the state
   store and writes each micro-batch's touched keys into a versioned state
   table inside ``foreachBatch``; a retried batch rewrites the same version;
-* :func:`change_counts_stream` counts per feed and commit hour under a
-  watermark, so records arriving later than the allowed lateness are dropped.
+* :func:`change_counts_stream` counts a feed's changes per commit hour under the
+  feed's own watermark, so records arriving later than the allowed lateness are dropped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -263,36 +264,41 @@ def read_current_state(spark: SparkSession, table: str, names: Sequence[str]) ->
     )
 
 
+COUNTS = "feed_id bigint, hour timestamp, op_group string, records bigint"
+
+
 def change_counts_stream(
     spark: SparkSession,
-    feed_dirs: dict[int, tuple[Sequence[str], int, str | None]],
+    feed_id: int,
+    dirs: Sequence[str],
     out_dir: str,
     checkpoint: str,
+    width: int,
+    sidecar_name: str | None = "meta.csv",
     lateness: str = "6 hours",
     trigger: dict | None = None,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Hourly change counts per feed and operation group under a commit-time watermark.
+    """Hourly change counts of one feed per operation group, under the feed's own commit-time watermark.
 
-    ``feed_dirs`` maps feed_id to (directories, record width, sidecar name).
-    A window is emitted once the watermark (latest commit seen minus
-    ``lateness``) passes its end; records for windows already closed are dropped.
+    An hour is written once, when the watermark (latest commit read minus ``lateness``)
+    reaches its end; records of hours already closed are dropped. Every feed runs as
+    a query with its own output and checkpoint: a query has one watermark, and under
+    a shared one a feed that lags behind another would count as late.
     """
-    parts = []
-    for feed_id, (dirs, width, sidecar) in feed_dirs.items():
-        lines = _line_stream(spark, dirs, sidecar, max_files, {"feed_id": F.lit(feed_id).cast("bigint")})
-        recs = _valid_records(lines, width)
-        parts.append(
-            recs.select("feed_id", commit_time(_clean(0)).alias("event_time"), op_group(_clean(2)).alias("op_group"))
-        )
-    events = parts[0]
-    for p in parts[1:]:
-        events = events.unionByName(p)
+    recs = _valid_records(_line_stream(spark, dirs, sidecar_name, max_files), width)
+    events = recs.select(commit_time(_clean(0)).alias("event_time"), op_group(_clean(2)).alias("op_group"))
     counts = (
         events.filter(F.col("event_time").isNotNull())
         .withWatermark("event_time", lateness)
-        .groupBy("feed_id", F.window("event_time", "1 hour"), "op_group")
+        .groupBy(F.window("event_time", "1 hour"), "op_group")
         .agg(F.count("*").alias("records"))
-        .select("feed_id", F.col("window.start").alias("hour"), "op_group", "records")
+        .select(F.lit(feed_id).cast("bigint").alias("feed_id"), F.col("window.start").alias("hour"), "op_group", "records")
     )
     return _start(counts, "parquet", out_dir, checkpoint, trigger)
+
+
+def read_change_counts(spark: SparkSession, out_dirs: Sequence[str]) -> DataFrame:
+    """The closed hours of several feeds. Each folder is read by itself, so that only finished batches count."""
+    parts = [spark.read.schema(COUNTS).parquet(d) for d in out_dirs]
+    return reduce(DataFrame.unionByName, parts)

@@ -80,7 +80,7 @@ def test_windowed_counts_drop_records_later_than_the_watermark(spark, workdir):
     ]
     for wave in waves:
         _land(src, wave)
-        q = jobs.change_counts_stream(spark, {1: ([src], 8, None)}, out, ckpt, lateness="6 hours", trigger=ONCE)
+        q = jobs.change_counts_stream(spark, 1, [src], out, ckpt, 8, sidecar_name=None, lateness="6 hours", trigger=ONCE)
         q.awaitTermination()
     rows = sorted((r["hour"].hour, r["op_group"], r["records"]) for r in spark.read.parquet(out).collect())
     # Hour 1 is closed and complete; the hour-2 record arrived after the watermark passed it and is dropped;
@@ -88,6 +88,25 @@ def test_windowed_counts_drop_records_later_than_the_watermark(spark, workdir):
     assert rows == [(1, "I", 1), (1, "U", 1), (9, "I", 1)]
 
 
+def test_a_feed_that_lands_after_another_loses_nothing(spark, workdir):
+    ts = "2026-03-{:02d} {:02d}:10:00.000000"
+    # made-up records: the second feed's commits are two weeks older than the first one's, which landed before
+    files = {
+        1: ["".join(f'{ts.format(20, h)}|{h}|I|etl|||"K{h}"|"a"\n' for h in range(12))],
+        2: ["".join(f'{ts.format(6, h)}|{h}|I|etl|||"K{h}"|"a"\n' for h in hours) for hours in (range(8), range(7, 20))],
+    }
+    outs = []
+    for feed_id, waves in files.items():
+        src, out, ckpt = (new_path(workdir, label) for label in ("src", "out", "ckpt"))
+        for n, text in enumerate(waves):
+            _land(src, {f"{n}.csv": text})
+            jobs.change_counts_stream(spark, feed_id, [src], out, ckpt, 8, sidecar_name=None, trigger=ONCE).awaitTermination()
+        outs.append(out)
+    rows = sorted((r["feed_id"], r["hour"].hour, r["records"]) for r in jobs.read_change_counts(spark, outs).collect())
+    # the watermarks stand at 5:10 and 13:10; hour 7 of the second feed came in two parts
+    assert rows == [(1, h, 1) for h in range(5)] + [(2, h, 2 if h == 7 else 1) for h in range(13)]
+
+
 def test_unfinished_state_versions_do_not_count(spark, workdir):
     table = new_path(workdir, "versions")
     assert jobs.latest_version(spark, table) is None
