@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from changeyard.llm.tables import stored
 from changeyard.llm.textcodes import Rolling, signed
 
-RUNS = "row_key bigint, start int, n int, anchor bigint, path bigint"
+RUNS = "row_key bigint, start int, n int, turns int, anchor bigint, path bigint"
 
 
 def keyed(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -73,16 +73,26 @@ def window_runs(rolling: Rolling, bounds: np.ndarray, length: int, gram: int) ->
 
 
 def run_batch(keys: np.ndarray, rolling: Rolling, bounds: np.ndarray, length: int, gram: int) -> pa.RecordBatch:
+    """The runs of a block, one row each.
+
+    Text that goes round in a circle, such as two words in turn, has the same run again
+    and again. These are one row with their number in ``turns``; ``n`` is the length of one.
+    """
     documents, first, last, anchor, path = window_runs(rolling, bounds, length, gram)
+    opens = np.ones(len(first), bool)
+    opens[1:] = (path[1:] != path[:-1]) | (documents[1:] != documents[:-1]) | (first[1:] != last[:-1] + 1)
+    at = np.flatnonzero(opens)
+    documents, first, last = documents[at], first[at], last[at]
     return pa.RecordBatch.from_arrays(
         [
             pa.array(keys[documents]),
             pa.array((first - bounds[documents]).astype(np.int32)),
             pa.array((last - first + 1).astype(np.int32)),
-            pa.array(signed(anchor)),
-            pa.array(signed(path)),
+            pa.array(np.diff(at, append=len(opens)).astype(np.int32)),
+            pa.array(signed(anchor[at])),
+            pa.array(signed(path[at])),
         ],
-        ["row_key", "start", "n", "anchor", "path"],
+        ["row_key", "start", "n", "turns", "anchor", "path"],
     )
 
 
@@ -95,10 +105,10 @@ def judged_runs(runs: DataFrame, *facts: Column) -> tuple[DataFrame, DataFrame,
     start, n, anchor, whole``). The last also hold one copy of each whole run that a
     partly repeated run of the same anchor may match.
     """
-    anchors = stored(runs.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1").select("anchor"), "shared-anchors")
+    anchors = stored(runs.groupBy("anchor").agg(F.sum("turns").alias("uses")).where("uses > 1").select("anchor"), "shared-anchors")
     shared = stored(runs.join(anchors, "anchor", "left_semi"), "shared-runs")
     sample = F.min(F.struct("row_key", "start", "n")).alias("sample")
-    paths = stored(shared.groupBy("anchor", "path").agg(F.count("*").alias("uses"), sample, *facts), "paths")
+    paths = stored(shared.groupBy("anchor", "path").agg(F.sum("turns").alias("uses"), sample, *facts), "paths")
     parting = paths.where("uses = 1").select("anchor").distinct()
     unclear = paths.join(parting, "anchor", "left_semi").select("sample.*", "anchor", (F.col("uses") > 1).alias("whole"))
     return shared, paths, unclear

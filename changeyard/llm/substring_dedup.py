@@ -35,9 +35,10 @@ def _pieces(length: int):
             for first, last, data, offsets in blocks(batch["text"]):
                 words = Words(data, offsets)
                 runs = run_batch(keys[first:last], Rolling(words.digests), words.bounds, length, min(GRAM_WORDS, length))
-                key, start, n, path = (runs[name].to_numpy() for name in ("row_key", "start", "n", "path"))
-                follows = np.zeros(len(key), bool)
-                follows[:-1] = (key[1:] == key[:-1]) & (start[1:] == start[:-1] + n[:-1])
+                key, start, n, turns, path = (runs[name].to_numpy() for name in ("row_key", "start", "n", "turns", "path"))
+                follows = turns == 1  # a piece that follows itself branches
+                follows[-1:] = False
+                follows[:-1] &= (key[1:] == key[:-1]) & (start[1:] == start[:-1] + n[:-1])
                 yield runs.append_column("next", pa.array(np.roll(path, -1), mask=~follows))
 
     return run
@@ -137,7 +138,7 @@ def remove_repeated_words(documents: DataFrame, length: int, id_column: str = "d
     runs = texts.select("row_key", "text").mapInArrow(_pieces(length), f"{RUNS}, next bigint")
     shared, pieces, unclear = judged_runs(runs, F.min("n").cast("bigint").alias("n"), only)
     paths = nonbranching_paths(pieces.where("uses > 1").select("anchor", "path", "uses", "n", "next"))
-    whole = shared.drop("n").join(paths, ["anchor", "path"]).select("row_key", "start", "n")
+    whole = shared.drop("n").join(paths, ["anchor", "path"]).select("row_key", "start", (F.col("n") * F.col("turns")).alias("n"))
     branching = unclear.groupBy("row_key").agg(F.collect_list(F.struct("start", "n", "anchor", "whole")).alias("runs"))
     # with the same columns as in the last join, both share one exchange of the texts
     edges = (

@@ -210,7 +210,8 @@ def remove_repeated_bytes(
     """
     texts = keyed(documents, id_column, text_column)
     shared, paths, unclear = judged_runs(texts.select("row_key", "text").mapInArrow(_paths(length), RUNS))
-    whole = shared.join(paths.where("uses > 1").select("anchor", "path"), ["anchor", "path"], "left_semi").select("row_key", "start", "n")
+    whole = shared.join(paths.where("uses > 1").select("anchor", "path"), ["anchor", "path"], "left_semi")
+    whole = whole.select("row_key", "start", (F.col("n") * F.col("turns")).alias("n"))
     unclear = stored(unclear, "unclear-runs")
     size = F.sum(F.col("n") + (length - 1))
     shards = 1 + (unclear.agg(size).first()[0] or 0) // shard_bytes
