@@ -53,11 +53,11 @@ def change_events(records: DataFrame, payload: Sequence[str]) -> DataFrame:
     return out.select(*rest, F.col("e.key").alias("key"), F.col("e.kind").alias("kind"), *nulled)
 
 
-def latest_per_key(events: DataFrame, payload: Sequence[str]) -> DataFrame:
-    """The last event of every key: key, ord, kind and payload (partial aggregation, skew-safe)."""
+def latest_per_key(events: DataFrame, payload: Sequence[str], by: Sequence[str] = ("key",)) -> DataFrame:
+    """The last event of every key: the ``by`` columns, ord, kind and payload (partial aggregation, skew-safe)."""
     last = F.max(F.struct(F.col("ord"), F.col("kind"), *[F.col(c) for c in payload])).alias("last")
-    return events.groupBy("key").agg(last).select(
-        "key", F.col("last.ord").alias("ord"), F.col("last.kind").alias("kind"), *[F.col("last." + c).alias(c) for c in payload]
+    return events.groupBy(*by).agg(last).select(
+        *by, F.col("last.ord").alias("ord"), F.col("last.kind").alias("kind"), *[F.col("last." + c).alias(c) for c in payload]
     )
 
 
@@ -66,31 +66,6 @@ def live(state: DataFrame) -> DataFrame:
     return state.filter(F.col("kind") == SET)
 
 
-def merge_state(state: DataFrame, events: DataFrame, payload: Sequence[str]) -> DataFrame:
-    """Merge new events into a state of last events (removals kept as tombstones).
-
-    Because the state keeps each key's last event with its order, a late
-    event (older order) never overwrites a newer row or revives a removed key,
-    and merging batches in any grouping gives the same state.
-
-    Only the new events are aggregated; the old rows of the keys they touch are
-    fetched with a semi-join and merged with them, and every other old row is
-    kept as it is. When the touched keys fit a broadcast (checked by count) the
-    old state is filtered map-side and never shuffled.
-    """
-    from changeyard.operators.joins import bounded_broadcast
-    from changeyard.session import checkpoint_dir
-
-    cols = ["key", "ord", "kind", *payload]
-    checkpoint_dir(events.sparkSession)
-    # Used three times below (size check, semi-join, union): materialized once.
-    delta = latest_per_key(events.select(*cols), payload).checkpoint(eager=True)
-    touched = bounded_broadcast(delta.select("key"))
-    old = state.select(*cols)
-    merged = latest_per_key(old.join(touched, "key", "left_semi").unionByName(delta), payload)
-    return old.join(touched, "key", "left_anti").unionByName(merged)
-
-
 def _bucket() -> Column:
     return F.substring(F.col("ord.commit_ts"), 1, BUCKET_CHARS)
 

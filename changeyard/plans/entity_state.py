@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from changeyard.functions.keys import composite_key
 from changeyard.functions.text import cleanse_cell, split_cells
 from changeyard.operators import state as st
+from changeyard.operators.buckets import merge_into, next_version, read_buckets
 from changeyard.plans.audits import FIRST_DIR_NAMES_SQL
 from changeyard.plans.sqltext import VALID_CHANGE_RECORDS, ccell, clean
 from changeyard.session import checkpoint_dir, fresh_dir
@@ -110,9 +111,16 @@ def current_state(spark: SparkSession, folder: str, feed_id: int = ACCT, out_dir
     return write_table(rows, out_dir or fresh_dir(spark, "current-state"), rows.columns[0])
 
 
-def write_state(state: DataFrame, path: str) -> None:
-    """Write a state table (tombstones included) clustered by key, refusing an existing path."""
-    state.repartition("key").sortWithinPartitions("key").write.mode("errorifexists").parquet(path)
+def upsert_state(t: ld.LandingTables, table: str, feed_id: int = ACCT) -> DataFrame:
+    """Merge the changes of the landed files in ``t`` into the state table at ``table``, new or not.
+
+    Only the key buckets that the changes touch are read and rewritten. Returns the state.
+    """
+    spark = t.landings.sparkSession
+    checkpoint_dir(spark)
+    latest = state_table(state_events(t, feed_id)).checkpoint()  # read twice by the merge
+    merge_into(table, next_version(spark, table), latest)
+    return read_buckets(spark, table, latest.schema)
 
 
 def incremental_upsert(
@@ -125,22 +133,10 @@ def incremental_upsert(
     neither overwrite newer rows nor revive removed keys.
     """
     t = ld.LandingTables.load(spark, folder)
-    base = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/state-{_uid()}"
+    table = out_dir or fresh_dir(spark, "state")
     c = F.to_timestamp(F.lit(cutoff + "Z"), "yyyy-MM-dd HH:mm:ssX")  # the cutoff is a UTC time
-    early = _restrict_landings(t, F.col("landed_at") <= c)
-    late = _restrict_landings(t, F.col("landed_at") > c)
-    run1 = f"{base}/v1"
-    write_state(state_table(state_events(early, feed_id)), run1)
-    merged = st.merge_state(spark.read.parquet(run1), state_events(late, feed_id), [])
-    run2 = f"{base}/v2"
-    write_state(merged, run2)
-    return present(t, spark.read.parquet(run2), feed_id)
-
-
-def _uid() -> str:
-    import uuid
-
-    return uuid.uuid4().hex
+    upsert_state(_restrict_landings(t, F.col("landed_at") <= c), table, feed_id)
+    return present(t, upsert_state(_restrict_landings(t, F.col("landed_at") > c), table, feed_id), feed_id)
 
 
 def _restrict_landings(t: ld.LandingTables, cond) -> ld.LandingTables:

@@ -10,8 +10,8 @@ continuously or as an incremental batch (``availableNow``).
 * :func:`normalize_stream` and :func:`monolith_stream` are stateless per file;
 * :func:`dedup_stream` keeps every distinct record seen in the state store;
 * :func:`current_state_stream` keeps each key's latest event in the state
-  store and writes each micro-batch's touched keys into a versioned state
-  table inside ``foreachBatch``; a retried batch rewrites the same version;
+  store and merges each micro-batch's touched keys into a bucketed state
+  table inside ``foreachBatch``; a retried batch writes the same rows again;
 * :func:`change_counts_stream` counts a feed's changes per commit hour under the
   feed's own watermark, so records arriving later than the allowed lateness are dropped.
 """
@@ -30,11 +30,16 @@ from changeyard.functions import text as tx
 from changeyard.layout import Layout
 from changeyard.operators import records as ops
 from changeyard.operators import state as st
+from changeyard.operators.buckets import Retired, finished_versions, merge_into, read_buckets
 from changeyard.plans.audits import commit_time, op_group
 from changeyard.sinks import CSV_WRITE_OPTIONS
 from changeyard.sources.files import UNQUOTED, is_data_file, named_schema, positional_schema, source_file_column
 
 STATE_PAYLOAD = ["image", "commit_ts", "txn_id"]
+STATE = (
+    "key array<string>, ord struct<commit_ts:string,txn_id:bigint,line:string>, kind string, "
+    "image array<string>, commit_ts string, txn_id bigint"
+)
 
 
 def _paced(reader: DataStreamReader, max_files: int | None) -> DataStreamReader:
@@ -187,19 +192,6 @@ def stream_events(lines: DataFrame, width: int, header_cols: int = 4, key_cols:
     return st.change_events(changes, STATE_PAYLOAD)
 
 
-def latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    """Highest committed version number of a versioned state table (optionally below ``before``).
-
-    A version counts once it holds the marker file that Spark writes last, after
-    all data files are in place.
-    """
-    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/v=*/_SUCCESS")
-    fs = marks.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    versions = [int(m.getPath().getParent().getName().removeprefix("v=")) for m in fs.globStatus(marks) or ()]
-    eligible = [v for v in versions if before is None or v < before]
-    return max(eligible) if eligible else None
-
-
 def current_state_stream(
     spark: SparkSession,
     dirs: Sequence[str],
@@ -217,29 +209,20 @@ def current_state_stream(
     The latest event of every key is a streaming aggregation (a ``max`` over
     the order struct), kept incrementally in the checkpointed state store; in
     update mode each micro-batch yields only the keys it touched, with their
-    latest event over all history. ``foreachBatch`` then writes version
-    ``v=N``: the previous committed version without those keys, plus their new
-    rows. The touched keys are broadcast after a size check, so the previous
-    version is filtered map-side and never shuffled. A batch replayed after a
-    failure rewrites its own version from the same inputs.
+    latest event over all history. ``foreachBatch`` merges them into the table as
+    a version numbered like the batch, which rewrites only the key buckets they
+    fall in. A batch replayed after a failure starts from the version before it.
+    Replaced buckets are removed a batch later if this run wrote them.
     """
-    from changeyard.operators.joins import bounded_broadcast
-
     events = stream_events(_line_stream(spark, dirs, sidecar_name, max_files), width, header_cols, key_cols)
     latest = st.latest_per_key(events, STATE_PAYLOAD)
-    cols = ["key", "ord", "kind", *STATE_PAYLOAD]
+    retired = Retired()
 
     def merge(touched: DataFrame, batch_id: int) -> None:
-        prev = latest_version(spark, table, before=batch_id)
-        # The batch is read twice (size check, write); keep it rather than recompute the aggregation.
-        fresh = touched.select(*cols).persist()
+        # The merge reads the batch twice; keep it rather than recompute the aggregation.
+        fresh = touched.persist()
         try:
-            out = fresh
-            if prev is not None:
-                keys = bounded_broadcast(fresh.select("key"))
-                kept = spark.read.parquet(f"{table}/v={prev}").select(*cols).join(keys, "key", "left_anti")
-                out = kept.unionByName(fresh)
-            out.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
+            retired.after(touched.sparkSession, *merge_into(table, batch_id, fresh))
         finally:
             fresh.unpersist()
 
@@ -250,11 +233,10 @@ def current_state_stream(
 
 
 def read_current_state(spark: SparkSession, table: str, names: Sequence[str]) -> DataFrame:
-    """Live rows of the latest version of a streamed state table."""
-    v = latest_version(spark, table)
-    if v is None:
+    """Live rows of a streamed state table."""
+    if not finished_versions(spark, table):
         raise ValueError(f"{table} has no committed version")
-    state = spark.read.parquet(f"{table}/v={v}")
+    state = read_buckets(spark, table, STATE)
     cols = [F.col("image")[i].alias(n) for i, n in enumerate(names)]
     return st.live(state).select(
         *cols,

@@ -15,7 +15,9 @@ import re
 
 import pytest
 
+from changeyard.operators.buckets import read_buckets
 from changeyard.plans import entity_state as es
+from changeyard.sources.landing import LandingTables
 
 NAMES = ["commit_ts", "txn_id", "op", "user_id", "bef_acct_id", "bef_name", "acct_id", "name"]
 
@@ -138,10 +140,18 @@ def test_state_as_of(spark, feed):
 
 def test_incremental_upsert_equals_full(spark, feed, tmp_path):
     folder, recs = feed
-    got = es.incremental_upsert(spark, folder, cutoff="2026-03-16 00:00:00", out_dir=str(tmp_path / "state"))
+    table = str(tmp_path / "state")
+    got = es.incremental_upsert(spark, folder, cutoff="2026-03-16 00:00:00", out_dir=table)
     full = es.current_state(spark, folder)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
 
+    # after the first run, the table held the state of the files landed by then (1 and 3)
+    t = LandingTables.load(spark, folder)
+    schema = es.state_table(es.state_events(t)).schema
+    run1 = es.present(t, read_buckets(spark, table, schema, before=1), es.ACCT).collect()
+    want = brute_current([r for r in recs if r["file_id"] != 2])
+    assert {r["acct_id"]: (r["acct_id"], r["name"], r["last_commit_ts"], r["last_txn_id"]) for r in run1} == want
+
 
 def test_sequence_anomalies(spark, feed):
     folder, recs = feed

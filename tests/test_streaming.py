@@ -105,13 +105,3 @@ def test_a_feed_that_lands_after_another_loses_nothing(spark, workdir):
     rows = sorted((r["feed_id"], r["hour"].hour, r["records"]) for r in jobs.read_change_counts(spark, outs).collect())
     # the watermarks stand at 5:10 and 13:10; hour 7 of the second feed came in two parts
     assert rows == [(1, h, 1) for h in range(5)] + [(2, h, 2 if h == 7 else 1) for h in range(13)]
-
-
-def test_unfinished_state_versions_do_not_count(spark, workdir):
-    table = new_path(workdir, "versions")
-    assert jobs.latest_version(spark, table) is None
-    for version in (2, 10):
-        spark.range(1).write.parquet(f"{table}/v={version}")
-    write_file(os.path.join(table, "v=11", "part-00000.parquet"), "half written")
-    assert jobs.latest_version(spark, table) == 10
-    assert jobs.latest_version(spark, table, before=10) == 2
