@@ -8,6 +8,10 @@ that digest out of its other cells uncovers more, until all differences are
 known. If a sketch is too small for that, both versions get one four times as
 large.
 
+A stored fingerprint has as many cells as it takes to uncover all its passages, so it
+can be laid out again at any size. Two fingerprints can therefore be compared whatever
+their sizes and differences, without the texts.
+
 All documents of a block are subtracted and peeled side by side in numpy.
 """
 
@@ -23,13 +27,15 @@ from pyspark.sql import functions as F
 
 from changeyard.llm.textcodes import Rolling, blocks, mixed, signed
 
-#: Cells of a stored fingerprint, in three equal parts.
+#: Cells of the first sketches that two versions are compared by, in three equal parts.
 CELLS = 12
 GROWTH = 4
-#: One space in this many ends a passage; a power of two.
-SPACING = 4
+#: One space in this many ends a passage, near the start of a text and after it; powers of two.
+#: Short passages at the start tell short texts apart, longer ones keep the fingerprints of long texts small.
+START_SPACING, SPACING = 4, 16
+START_BYTES = 256
 #: Bytes after which a passage ends in any case.
-LONGEST = 160
+LONGEST = 320
 
 _CELL = np.dtype([("count", "<i4"), ("digests", "<u8"), ("checks", "<u8")])
 
@@ -41,7 +47,11 @@ def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
         mark[back:] += data[:-back] * np.uint32(factor)
     early = (offsets[:-1, None] + np.arange(3)).ravel()  # the letters before these belong to another text
     mark[early[early < len(data)]] = 1 << 16
-    cut = (data == 10) | ((data == 32) & (mark >> np.uint32(16) & np.uint32(SPACING - 1) == 0))
+    near = np.zeros(len(data) + 1, np.int8)
+    np.add.at(near, offsets[:-1], 1)
+    np.subtract.at(near, np.minimum(offsets[:-1] + START_BYTES, offsets[1:]), 1)
+    spacing = np.where(np.cumsum(near[:-1], dtype=np.int8) > 0, np.uint32(START_SPACING - 1), np.uint32(SPACING - 1))
+    cut = (data == 10) | ((data == 32) & (mark >> np.uint32(16) & spacing == 0))
     cuts = np.flatnonzero(cut)
     starts = np.union1d(cuts + 1, offsets)
     starts = starts[starts < len(data)]
@@ -61,37 +71,40 @@ def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return texts[new], digests[new]
 
 
-def _places(rows: np.ndarray, digests: np.ndarray, cells: int) -> list[np.ndarray]:
+def _places(rows: np.ndarray, digests: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     """Each digest's cell in each third of its row's sketch."""
-    third = cells // 3
-    return [
-        rows * cells + part * third + (mixed(digests + np.uint64(part + 1)) % np.uint64(third)).astype(np.int64)
-        for part in range(3)
-    ]
+    first, third = bounds[rows], (bounds[rows + 1] - bounds[rows]) // 3
+    return [first + part * third + (mixed(digests + np.uint64(part + 1)) % third.astype(np.uint64)).astype(np.int64) for part in range(3)]
 
 
-def sketches(rows: np.ndarray, digests: np.ndarray, signs: np.ndarray | int, n: int, cells: int) -> np.ndarray:
-    """``n`` sketches in one array; a sign of -1 subtracts a digest."""
-    table = np.zeros(n * cells, _CELL)
-    signs = np.broadcast_to(np.asarray(signs, np.int64), rows.shape)
+def _add(table: np.ndarray, rows: np.ndarray, digests: np.ndarray, signs: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """Add digests to their cells, or take them out where the sign is -1. Returns the cells."""
     wide, checks = signs.astype(np.uint64), mixed(digests ^ np.uint64(0x5851F42D4C957F2D))
-    for place in _places(rows, digests, cells):
+    places = _places(rows, digests, bounds)
+    for place in places:
         np.add.at(table["count"], place, signs.astype(np.int32))
         np.add.at(table["digests"], place, digests * wide)
         np.add.at(table["checks"], place, checks * wide)
+    return places
+
+
+def sketches(rows: np.ndarray, digests: np.ndarray, signs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sketches side by side in one array, each from its bound to the next; a sign of -1 subtracts a digest."""
+    table = np.zeros(bounds[-1], _CELL)
+    _add(table, rows, digests, signs, bounds)
     return table
 
 
-def peel(table: np.ndarray, n: int, cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Recover what is left in ``n`` subtracted sketches: row, digest and sign of each, and which rows are complete."""
-    found = []
+def peel(table: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Recover what sketches hold: row, digest and sign of each passage, and which rows are complete. Empties ``table``."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
     look = np.arange(len(table))
     while len(look):
         signs = table["count"][look]
         look, signs = look[np.abs(signs) == 1], signs[np.abs(signs) == 1].astype(np.int64)
         digests = table["digests"][look] * signs.astype(np.uint64)
         alone = table["checks"][look] * signs.astype(np.uint64) == mixed(digests ^ np.uint64(0x5851F42D4C957F2D))
-        rows, digests, signs = look[alone] // cells, digests[alone], signs[alone]
+        rows, digests, signs = np.searchsorted(bounds, look[alone], "right") - 1, digests[alone], signs[alone]
         order = np.lexsort((digests, rows))
         rows, digests, signs = rows[order], digests[order], signs[order]
         new = np.ones(len(rows), bool)
@@ -100,16 +113,11 @@ def peel(table: np.ndarray, n: int, cells: int) -> tuple[np.ndarray, np.ndarray,
         if not len(rows):
             break
         found.append((rows, digests, signs))
-        wide, checks = signs.astype(np.uint64), mixed(digests ^ np.uint64(0x5851F42D4C957F2D))
-        places = _places(rows, digests, cells)
-        for place in places:
-            np.subtract.at(table["count"], place, signs.astype(np.int32))
-            np.subtract.at(table["digests"], place, digests * wide)
-            np.subtract.at(table["checks"], place, checks * wide)
-        look = np.unique(np.concatenate(places))
-    left = (table["count"] != 0) | (table["digests"] != 0) | (table["checks"] != 0)
-    complete = ~left.reshape(n, cells).any(axis=1) if n else np.zeros(0, bool)
-    rows, digests, signs = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        look = np.unique(np.concatenate(_add(table, rows, digests, -signs, bounds)))
+    left = np.flatnonzero((table["count"] != 0) | (table["digests"] != 0) | (table["checks"] != 0))
+    complete = np.ones(len(bounds) - 1, bool)
+    complete[np.searchsorted(bounds, left, "right") - 1] = False
+    rows, digests, signs = (np.concatenate(x) for x in zip(*found, strict=True))
     return rows, digests, signs, complete
 
 
@@ -123,7 +131,8 @@ def differences(old: tuple[np.ndarray, np.ndarray], new: tuple[np.ndarray, np.nd
         index[open_rows] = np.arange(len(open_rows))
         use = index[rows] >= 0
         rows, digests, signs = rows[use], digests[use], signs[use]
-        got_rows, got_digests, got_signs, complete = peel(sketches(index[rows], digests, signs, len(open_rows), cells), len(open_rows), cells)
+        bounds = np.arange(len(open_rows) + 1) * cells
+        got_rows, got_digests, got_signs, complete = peel(sketches(index[rows], digests, signs, bounds), bounds)
         done = complete[got_rows]
         found.append((open_rows[got_rows[done]], got_digests[done], got_signs[done]))
         open_rows, cells = open_rows[~complete], cells * GROWTH
@@ -139,52 +148,111 @@ def _lists(rows: np.ndarray, digests: np.ndarray, n: int) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, pa.array(signed(digests)))
 
 
-def _fingerprints(found: tuple[np.ndarray, np.ndarray], n: int) -> pa.Array:
-    raw = sketches(*found, 1, n, CELLS).tobytes()
-    size = CELLS * _CELL.itemsize
-    return pa.array([base64.b64encode(raw[k * size : (k + 1) * size]).decode() for k in range(n)], pa.string())
+def fingerprints(rows: np.ndarray, digests: np.ndarray, n: int) -> list[str]:
+    """The stored sketches of ``n`` texts' passages, each grown until all of its passages can be recovered."""
+    size = np.bincount(rows, minlength=n)
+    parts = size * 9 // 20 + 2  # about 1.35 cells a passage
+    parts[size == 0] = 1
+    found, open_rows = [""] * n, np.arange(n)
+    while len(open_rows):
+        index = np.full(n, -1)
+        index[open_rows] = np.arange(len(open_rows))
+        use = index[rows] >= 0
+        rows, digests = rows[use], digests[use]
+        bounds = np.concatenate([[0], np.cumsum(3 * parts[open_rows])])
+        table = sketches(index[rows], digests, np.ones(len(rows), np.int64), bounds)
+        raw, width = table.tobytes(), _CELL.itemsize
+        complete = peel(table, bounds)[3]
+        for k in np.flatnonzero(complete):
+            found[open_rows[k]] = base64.b64encode(raw[bounds[k] * width : bounds[k + 1] * width]).decode()
+        open_rows = open_rows[~complete]
+        parts[open_rows] += parts[open_rows] // 8 + 1
+    return found
 
 
-def _compare(others: list[str], keep: int):
-    def found_in(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        parts = [(first, passages(data, offsets)) for first, _, data, offsets in blocks(column)]
-        return np.concatenate([first + rows for first, (rows, _) in parts]), np.concatenate([digests for _, (_, digests) in parts])
+def fingerprinted(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The passages that stored fingerprints hold: row and digest, sorted by both. A null holds none."""
+    raw = [base64.b64decode(x or "") for x in column.to_pylist()]
+    bounds = np.concatenate([[0], np.cumsum([len(x) // _CELL.itemsize for x in raw])]).astype(np.int64)
+    rows, digests, _, complete = peel(np.frombuffer(b"".join(raw), _CELL).copy(), bounds)
+    if not complete.all():
+        raise ValueError("not a whole fingerprint")
+    order = np.lexsort((digests, rows))
+    return rows[order], digests[order]
+
+
+def _fingerprint(texts: int):
+    def of(column: pa.Array) -> pa.Array:
+        found: list[str] = []
+        for first, last, data, offsets in blocks(column):
+            found += fingerprints(*passages(data, offsets), last - first)
+        return pa.array(found, pa.string())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, _, _ in blocks(batch["text"]):
-                part = batch.slice(first, last - first)
-                n = last - first
-                own = found_in(part["text"])
-                size = np.bincount(own[0], minlength=n)
-                columns = [*part.columns[:keep], _fingerprints(own, n)]
-                for name in others:
-                    other = found_in(part[name])
+            keep = batch.num_columns - texts
+            yield pa.RecordBatch.from_arrays([*batch.columns[:keep], *map(of, batch.columns[keep:])], batch.schema.names)
+
+    return run
+
+
+def _compare(others: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            keep = whole.num_columns - others
+            for first, last, _, _ in blocks(whole.column(keep - 1)):
+                batch, n = whole.slice(first, last - first), last - first
+                own = fingerprinted(batch.column(keep - 1))
+                columns = batch.columns[:keep]
+                for column in batch.columns[keep:]:
+                    other = fingerprinted(column)
                     rows, digests, signs = differences(own, other, n)
-                    both, apart = size + np.bincount(other[0], minlength=n), np.bincount(rows, minlength=n)
+                    both = np.bincount(own[0], minlength=n) + np.bincount(other[0], minlength=n)
+                    apart = np.bincount(rows, minlength=n)
                     likeness = np.where(both + apart > 0, (both - apart) / np.maximum(both + apart, 1), 1.0)
                     old, new = signs > 0, signs < 0
-                    changes = [_lists(rows[old], digests[old], n), _lists(rows[new], digests[new], n)]
-                    fields = [_fingerprints(other, n), pa.array(likeness), *changes]
+                    fields = [column, pa.array(likeness), _lists(rows[old], digests[old], n), _lists(rows[new], digests[new], n)]
                     columns.append(pa.StructArray.from_arrays(fields, ["fingerprint", "likeness", "removed", "added"]))
-                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names[:keep], "fingerprint", *others])
+                yield pa.RecordBatch.from_arrays(columns, whole.schema.names)
 
     return run
 
 
-def compare_versions(documents: DataFrame, text_column: str, other_columns: list[str], keep_columns: list[str]) -> DataFrame:
-    """Fingerprint a text and compare it with other versions in the same row.
+def _mapped(table: DataFrame, columns: list[str], function, types: list[str]) -> DataFrame:
+    """Map ``columns`` through an Arrow function that changes the types of the last ones."""
+    names = [f"c{k}" for k in range(len(columns))]
+    rows = table.select(*(F.col(c).alias(n) for c, n in zip(columns, names, strict=True)))
+    kept = [f.dataType.simpleString() for f in rows.schema][: len(columns) - len(types)]
+    schema = ", ".join(f"{n} {t}" for n, t in zip(names, [*kept, *types], strict=True))
+    return rows.mapInArrow(function, schema).toDF(*columns)
+
+
+def add_fingerprints(documents: DataFrame, text_columns: list[str], keep_columns: list[str]) -> DataFrame:
+    """``keep_columns``, and the fingerprint of each text under its column's name.
 
-    Returns ``keep_columns``, ``fingerprint``, and for each other version a struct
-    under its column's name: its ``fingerprint``, the ``likeness`` (shared passages over all
-    passages, 1 for texts without any), and the digests of the passages ``removed`` and
-    ``added``. Equal texts have equal fingerprints. Nulls count as empty texts, and
-    repeated passages of a text count once.
+    Equal texts have equal fingerprints. Nulls count as empty texts, and repeated
+    passages of a text count once.
+    """
+    return _mapped(documents, [*keep_columns, *text_columns], _fingerprint(len(text_columns)), ["string"] * len(text_columns))
+
+
+def compare_fingerprints(table: DataFrame, column: str, other_columns: list[str], keep_columns: list[str]) -> DataFrame:
+    """Compare a stored fingerprint with others in the same row; no text is needed.
+
+    Returns ``keep_columns``, the fingerprint, and for each other one a struct under its
+    column's name: the ``fingerprint``, the ``likeness`` (shared passages over all passages, 1 where
+    there are none), and the digests of the passages ``removed`` and ``added``.
     """
-    others = [f"other{k}" for k in range(len(other_columns))]
-    kept = [F.col(c).alias(f"kept{k}") for k, c in enumerate(keep_columns)]
-    rows = documents.select(*kept, F.col(text_column).alias("text"), *(F.col(c).alias(o) for c, o in zip(other_columns, others, strict=True)))
-    fields = [f"kept{k} {documents.schema[c].dataType.simpleString()}" for k, c in enumerate(keep_columns)]
     version = "struct<fingerprint:string,likeness:double,removed:array<bigint>,added:array<bigint>>"
-    schema = ", ".join([*fields, "fingerprint string", *(f"{o} {version}" for o in others)])
-    return rows.mapInArrow(_compare(others, len(kept)), schema).toDF(*keep_columns, "fingerprint", *other_columns)
+    return _mapped(table, [*keep_columns, column, *other_columns], _compare(len(other_columns)), [version] * len(other_columns))
+
+
+def compare_versions(documents: DataFrame, text_column: str, other_columns: list[str], keep_columns: list[str]) -> DataFrame:
+    """Fingerprint a text and other versions in the same row, and compare the fingerprints.
+
+    Returns ``keep_columns``, ``fingerprint``, and a struct for each other version, as
+    :func:`compare_fingerprints` does.
+    """
+    prints = add_fingerprints(documents, [text_column, *other_columns], keep_columns)
+    compared = compare_fingerprints(prints, text_column, other_columns, keep_columns)
+    return compared.toDF(*keep_columns, "fingerprint", *other_columns)

@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from changeyard.llm import metric_tree, paragraph_sketch, quality, warc
 
@@ -81,6 +82,38 @@ def test_versions(spark, documents):
     assert paragraph_sketch.compare_versions(table.limit(0), "text", ["same"], ["doc_id"]).count() == 0
 
 
+def test_stored_fingerprints_hold_all_passages():
+    pick = random.Random(5)
+    sets = [{pick.getrandbits(64) for _ in range(size)} for size in [0, *range(1, 60), 1000, 30000, 0]]
+    rows, digests = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.array([x for s in sets for x in sorted(s)], np.uint64)
+    stored = paragraph_sketch.fingerprints(rows, digests, len(sets))
+    got = paragraph_sketch.fingerprinted(pa.array(stored))
+    assert np.array_equal(got[0], rows) and np.array_equal(got[1], digests)
+    assert len(stored[-2]) < 30000 * 20 * 4 / 3 * 1.5
+
+
+def test_fingerprints_are_compared_without_texts(spark):
+    """Against sets of passages, for any two documents; odd texts included."""
+    words = [f"w{k % 97}x{k}" for k in range(3000)]
+    texts = [None, "", " ", "one", "\n\n", " ".join(words[:80]), " ".join(words[:100]), " ".join(words), " ".join(words[:1500] + ["new"] + words[1500:]), "a" * 5000]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    prints = paragraph_sketch.add_fingerprints(table, ["text"], ["doc_id"])
+    pairs = prints.crossJoin(prints.selectExpr("doc_id as other_id", "text as other"))
+    got = paragraph_sketch.compare_fingerprints(pairs, "text", ["other"], ["doc_id", "other_id"]).collect()
+
+    def pieces(text: str | None) -> set:
+        data = np.frombuffer((text or "").encode(), np.uint8)
+        return set(paragraph_sketch.passages(data, np.array([0, len(data)]))[1].view(np.int64).tolist())
+
+    sets = [pieces(text) for text in texts]
+    assert len(got) == len(texts) ** 2
+    for r in got:
+        old, new = sets[r["doc_id"]], sets[r["other_id"]]
+        assert set(r["other"]["removed"]) == old - new and set(r["other"]["added"]) == new - old
+        assert r["other"]["likeness"] == pytest.approx(len(old & new) / len(old | new) if old | new else 1.0)
+    assert next(r for r in got if (r["doc_id"], r["other_id"]) == (7, 8))["other"]["likeness"] > 0.9
+
+
 def test_held_out_accuracy_and_sites(spark, data_dir):
     folder = data_dir.replace("sf0.001", "sf0.01")
     documents = spark.read.parquet(f"{folder}/documents.parquet")
