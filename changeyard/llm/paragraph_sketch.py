@@ -37,7 +37,9 @@ START_BYTES = 256
 #: Bytes after which a passage ends in any case.
 LONGEST = 320
 
+#: A stored cell. In memory, sketches are one array per field, which numpy adds to several times faster.
 _CELL = np.dtype([("count", "<i4"), ("digests", "<u8"), ("checks", "<u8")])
+Cells = dict[str, np.ndarray]
 
 
 def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +79,7 @@ def _places(rows: np.ndarray, digests: np.ndarray, bounds: np.ndarray) -> list[n
     return [first + part * third + (mixed(digests + np.uint64(part + 1)) % third.astype(np.uint64)).astype(np.int64) for part in range(3)]
 
 
-def _add(table: np.ndarray, rows: np.ndarray, digests: np.ndarray, signs: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+def _add(table: Cells, rows: np.ndarray, digests: np.ndarray, signs: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     """Add digests to their cells, or take them out where the sign is -1. Returns the cells."""
     wide, checks = signs.astype(np.uint64), mixed(digests ^ np.uint64(0x5851F42D4C957F2D))
     places = _places(rows, digests, bounds)
@@ -88,17 +90,17 @@ def _add(table: np.ndarray, rows: np.ndarray, digests: np.ndarray, signs: np.nda
     return places
 
 
-def sketches(rows: np.ndarray, digests: np.ndarray, signs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Sketches side by side in one array, each from its bound to the next; a sign of -1 subtracts a digest."""
-    table = np.zeros(bounds[-1], _CELL)
+def sketches(rows: np.ndarray, digests: np.ndarray, signs: np.ndarray, bounds: np.ndarray) -> Cells:
+    """Sketches side by side, each from its bound to the next; a sign of -1 subtracts a digest."""
+    table = {field: np.zeros(bounds[-1], _CELL[field]) for field in _CELL.names}
     _add(table, rows, digests, signs, bounds)
     return table
 
 
-def peel(table: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def peel(table: Cells, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Recover what sketches hold: row, digest and sign of each passage, and which rows are complete. Empties ``table``."""
     found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-    look = np.arange(len(table))
+    look = np.arange(bounds[-1])
     while len(look):
         signs = table["count"][look]
         look, signs = look[np.abs(signs) == 1], signs[np.abs(signs) == 1].astype(np.int64)
@@ -113,7 +115,7 @@ def peel(table: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         if not len(rows):
             break
         found.append((rows, digests, signs))
-        look = np.unique(np.concatenate(_add(table, rows, digests, -signs, bounds)))
+        look = np.concatenate(_add(table, rows, digests, -signs, bounds))
     left = np.flatnonzero((table["count"] != 0) | (table["digests"] != 0) | (table["checks"] != 0))
     complete = np.ones(len(bounds) - 1, bool)
     complete[np.searchsorted(bounds, left, "right") - 1] = False
@@ -161,7 +163,10 @@ def fingerprints(rows: np.ndarray, digests: np.ndarray, n: int) -> list[str]:
         rows, digests = rows[use], digests[use]
         bounds = np.concatenate([[0], np.cumsum(3 * parts[open_rows])])
         table = sketches(index[rows], digests, np.ones(len(rows), np.int64), bounds)
-        raw, width = table.tobytes(), _CELL.itemsize
+        stored = np.empty(bounds[-1], _CELL)
+        for field in _CELL.names:
+            stored[field] = table[field]
+        raw, width = stored.tobytes(), _CELL.itemsize
         complete = peel(table, bounds)[3]
         for k in np.flatnonzero(complete):
             found[open_rows[k]] = base64.b64encode(raw[bounds[k] * width : bounds[k + 1] * width]).decode()
@@ -174,7 +179,8 @@ def fingerprinted(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The passages that stored fingerprints hold: row and digest, sorted by both. A null holds none."""
     raw = [base64.b64decode(x or "") for x in column.to_pylist()]
     bounds = np.concatenate([[0], np.cumsum([len(x) // _CELL.itemsize for x in raw])]).astype(np.int64)
-    rows, digests, _, complete = peel(np.frombuffer(b"".join(raw), _CELL).copy(), bounds)
+    stored = np.frombuffer(b"".join(raw), _CELL)
+    rows, digests, _, complete = peel({field: stored[field].copy() for field in _CELL.names}, bounds)
     if not complete.all():
         raise ValueError("not a whole fingerprint")
     order = np.lexsort((digests, rows))
