@@ -269,18 +269,37 @@ def reconciliation(t: ld.LandingTables) -> DataFrame:
     return out
 
 
+def normalized_feeds(t: ld.LandingTables) -> DataFrame:
+    """All change feeds normalized in one pass over their lines, by the aligned layout.
+
+    One row per non-blank line: ``feed``, ``file_id``, ``cells`` (header and after image, cleansed,
+    missing cells null), ``fileName`` and ``pk_hash``, as :func:`normalize_lines` gives them for one feed.
+    """
+    files = ld.files_with_feed(t, ld.CHANGE).select("file_id", "feed_id", "file_name", "W", "m", "k", "key_cols")
+    lines = ld.lines_of(t.change_lines, files, t.landing_bound()).filter(tx.has_content("line"))
+    padding = F.array_repeat(F.lit(None).cast("string"), F.greatest(F.col("W") - F.size("cells"), F.lit(0)))
+    rows = lines.withColumn("cells", tx.split_cells("line")).withColumn("cells", F.concat("cells", padding))
+    header = F.transform(F.slice("cells", F.lit(1), F.col("m")), lambda c: tx.cleanse_cell(F.nullif(c, F.lit(""))))
+    return rows.select(
+        F.col("feed_id").alias("feed"),
+        "file_id",
+        F.concat(header, ld.image_cells("after")).alias("cells"),
+        tx.uri_encode_name("file_name").alias("fileName"),
+        F.md5(ld.aligned_key_text(ld.clean_cell(2))).alias("pk_hash"),
+    )
+
+
 def write_load(t: ld.LandingTables, folder: str) -> None:
     """Write what a load makes of the zone: normalized change feeds and the extracts' monoliths, each under ``feed=N``.
 
     Every row keeps the ``file_id`` it came from.
     """
+    normalized_feeds(t).write.partitionBy("feed").mode("errorifexists").parquet(folder)
     for feed_id, feed in t.feed_settings().items():
-        if feed["record_kind"] == ld.CHANGE:
-            rows = normalize_lines(t, feed_id)
-        else:
+        if feed["record_kind"] != ld.CHANGE:
             cells = [f"c{i}" for i in range(feed["W"])]
             rows = flatten_monolith(ld.csv_lines(ld.feed_lines(t, feed_id), cells), columns=cells, carry=["file_id"])
-        sink_columnar(rows, f"{folder}/feed={feed_id}")
+            sink_columnar(rows, f"{folder}/feed={feed_id}")
 
 
 def written_rows(spark: SparkSession, folder: str) -> DataFrame:
