@@ -16,8 +16,10 @@ holds a third of all events:
 * the neighbour of an event in its key's order (next or previous event) is
   computed in two levels: within (key, time bucket) by a window, and across
   buckets by a window over each bucket's edge rows only. The bucket is a
-  prefix of the commit time text, which is monotone in the order, so a hot
-  key is spread over as many tasks as it has busy seconds.
+  prefix of the commit time text, which is monotone in the order. It spans ten
+  minutes: short enough to spread a hot key over many tasks, and long enough
+  that a key's bucket edges, which meet in one task, stay few however often
+  the key changes.
 """
 
 from __future__ import annotations
@@ -29,8 +31,8 @@ from pyspark.sql import functions as F
 
 SET, REMOVE = "set", "remove"
 
-# Commit-time prefix that defines a bucket: "yyyy-MM-dd HH:mm:ss", one second.
-BUCKET_CHARS = 19
+# Commit-time prefix that defines a bucket: "yyyy-MM-dd HH:m", ten minutes.
+BUCKET_CHARS = 15
 
 
 def change_events(records: DataFrame, payload: Sequence[str]) -> DataFrame:

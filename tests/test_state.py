@@ -261,3 +261,21 @@ def test_chain_resolution_long_chains(spark):
         assert got[f"n{i}"] == ("n70", 70 - i)
     assert got["b"] == ("n70", 36)
     assert all(got[k] == (None, None) for k in ("c1", "c2", "c3", "t"))
+
+
+@pytest.mark.parametrize("direction", ["lead", "lag"])
+def test_neighbours_of_a_key_that_changes_every_second(spark, direction):
+    from pyspark.sql import functions as F
+
+    from changeyard.operators import state as st
+
+    # Made-up events: one key changes every second of two hours, another every 25 minutes.
+    base = dt.datetime(2026, 3, 1, 9, 55)
+    rows = [("hot", n) for n in range(7200)] + [("calm", n) for n in range(0, 7200, 1500)]
+    events = spark.createDataFrame([([k], (str(base + dt.timedelta(seconds=n)), n), n) for k, n in rows], "key array<string>, ord struct<commit_ts: string, txn_id: bigint>, n int")
+    # the edges of a key's buckets meet in one task: they must stay few
+    assert st.bucketed(events).select("key", "_b").distinct().filter("key[0] = 'hot'").count() <= 13
+    found = {(r["key"][0], r["n"]): r["other"] for r in st.neighbour(events, F.col("n"), "other", direction).collect()}
+    step = {"hot": 1, "calm": 1500}
+    want = {(k, n): n + (step[k] if direction == "lead" else -step[k]) for k, n in rows}
+    assert found == {at: other if (at[0], other) in want else None for at, other in want.items()}
