@@ -318,3 +318,22 @@ def test_width_needs_records(spark, workdir):
     write_file(os.path.join(workdir, "blank", "x.csv"), "\n \n")
     with pytest.raises(ValueError, match="no records"):
         norm.normalized_changes(spark, [os.path.join(workdir, "blank")], key_cols=1, sidecar_name=None, infer_width=True)
+
+
+@pytest.mark.parametrize("fmt", ["orc", "parquet"])
+def test_a_single_columnar_file_is_made_from_compressed_parts(spark, workdir, monkeypatch, fmt):
+    read, save = [], sinks._save
+
+    def spy(df, *rest):
+        read.extend(df.inputFiles())
+        save(df, *rest)
+
+    monkeypatch.setattr(sinks, "_save", spy)
+    df = spark.range(30).repartition(3).selectExpr("CASE WHEN id % 3 = 1 THEN '' WHEN id % 3 = 2 THEN string(id) END AS v")
+    out = new_path(workdir, "single")
+    sinks.sink_columnar(df, out, fmt, single_file=True)
+    assert len(read) == 3 and all(".zstd." in f for f in read)
+    assert len(sinks.data_files(spark, out)) == 1
+    order = lambda rows: sorted((r["v"] is None, r["v"] or "") for r in rows)
+    assert order(spark.read.format(fmt).load(out).collect()) == order(df.collect())
+    assert not os.path.exists(os.path.dirname(read[0].removeprefix("file://")))
