@@ -17,7 +17,7 @@ from changeyard.functions import text as tx
 from changeyard.operators.records import flatten_monolith
 from changeyard.plans.normalize import normalize_lines
 from changeyard.plans.sqltext import ALIGNED_KEY_TEXT, NON_BLANK, VALID_CHANGE_RECORDS, clean
-from changeyard.session import fresh_dir
+from changeyard.session import fresh_dir, scratch_dir
 from changeyard.sinks import sink_columnar
 from changeyard.sources import landing as ld
 from changeyard.sources.sidecars import COLUMN_LIST, HEADER, names_of, sidecar_positions
@@ -495,26 +495,28 @@ def width_quarantine(spark: SparkSession, folder: str, out_dir: str | None = Non
     with the aligned layout and written as CSV under ``good/feed_id=<id>``;
     malformed lines go to ``quarantine`` as Parquet. Prints good and
     quarantined counts per feed and returns the quarantined lines read back.
+
+    The line table is read once and its lines are set apart by feed, so that
+    each feed's CSV, which has columns of its own, reads that feed's lines only.
     """
     from changeyard.plans.normalize import normalize_lines
-    from changeyard.session import fresh_dir
     from changeyard.sinks import sink_csv
 
     t = ld.LandingTables.load(spark, folder)
     out = out_dir or fresh_dir(spark, "width-quarantine")
-    report = width_report(t)
-    malformed = report.filter(F.col("cells") != F.col("expected"))
-    malformed.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    for feed_id, feed in sorted(t.feed_settings().items()):
-        if feed["record_kind"] != ld.CHANGE:
-            continue
-        good = ld.feed_lines(t, feed_id).filter(tx.delimiter_cell_count("line") == F.lit(feed["W"]))
-        sink_csv(normalize_lines(t, feed_id, "aligned", lines=good).drop("file_id"), f"{out}/good/feed_id={feed_id}")
-    counts = report.groupBy("feed_id").agg(
-        F.count_if(F.col("cells") == F.col("expected")).alias("good"),
-        F.count_if(F.col("cells") != F.col("expected")).alias("quarantined"),
-    )
-    counts.orderBy("feed_id").show(truncate=False)
+    checked = width_report(t)
+    with scratch_dir(spark, "width-report") as by_feed:
+        checked.write.partitionBy("feed_id").option("compression", "zstd").parquet(by_feed)
+        report = spark.read.schema(checked.schema).parquet(by_feed).select(*checked.columns)
+        well_formed = F.col("cells") == F.col("expected")
+        report.filter(~well_formed).write.mode("errorifexists").parquet(f"{out}/quarantine")
+        for feed_id, feed in sorted(t.feed_settings().items()):
+            if feed["record_kind"] != ld.CHANGE:
+                continue
+            good = report.filter((F.col("feed_id") == feed_id) & well_formed).select("file_id", "line_no", "line")
+            sink_csv(normalize_lines(t, feed_id, "aligned", lines=good).drop("file_id"), f"{out}/good/feed_id={feed_id}")
+        counts = report.groupBy("feed_id").agg(F.count_if(well_formed).alias("good"), F.count_if(~well_formed).alias("quarantined"))
+        counts.orderBy("feed_id").show(truncate=False)
     return spark.read.parquet(f"{out}/quarantine")
 
 

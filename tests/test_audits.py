@@ -6,6 +6,7 @@ import datetime as dt
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from changeyard.sources.landing import LandingTables
 from changeyard.plans import audits
@@ -163,3 +164,22 @@ def test_transactions_keys_and_updates_without_change(spark, tmp_path):
     assert rows(audits.unknown_op_codes) == {(1, "i", 1)}
     assert rows(entity_state.noop_updates) == {(1, 1, 2, hashlib.md5(b"k1").hexdigest())}
     assert rows(entity_state.column_change_frequency) == {(1, 0, "c6", 2, 0), (1, 1, "c7", 2, 1)}
+
+
+def test_width_quarantine_reads_the_lines_once(spark, tmp_path, monkeypatch):
+    good = ["2026-03-01|7|I|u|||a|x", "2026-03-02|8|U|u|a|x|a|y"]
+    lines = [(1, n, line) for n, line in enumerate([*good, "2026-03-03|9|D|u|a", " "], 1)]
+    write_tables(spark, str(tmp_path), [], lines, [(1, 1, "d/in1", "f1.csv", dt.datetime(2026, 3, 4))] * 2)
+    tables, read = LandingTables.load(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+
+    def count(line):
+        read.add(1)
+        return line
+
+    tables.change_lines = tables.change_lines.withColumn("line", F.udf(count, "string").asNondeterministic()("line"))
+    monkeypatch.setattr(LandingTables, "load", lambda *_: tables)
+    found = audits.width_quarantine(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert [tuple(r) for r in found] == [(1, 1, 3, 5, 8, "2026-03-03|9|D|u|a")]
+    written = {(r[0], r[4], r[5]) for r in spark.read.csv(f"{tmp_path}/out/good/feed_id=1").collect()}
+    assert written == {("2026-03-01", "a", "x"), ("2026-03-02", "a", "y")}
+    assert read.value == len(lines)
