@@ -161,7 +161,9 @@ def dedup_stream(
     width = len(names)
     k = (width - header_cols) // 2
     recs = _valid_records(_line_stream(spark, dirs, sidecar_name, max_files), width)
-    cells = recs.select(*[_clean(i).alias(f"_c{i}") for i in range(width)])
+    # Cleansed as one array: an expression per cell makes more code than the JVM optimizes.
+    clean = recs.select(F.transform("cells", lambda c: tx.cleanse_cell(F.nullif(c, F.lit("")))).alias("cells"))
+    cells = clean.select(*[F.get("cells", F.lit(i)).alias(f"_c{i}") for i in range(width)])
     distinct = cells.dropDuplicates([f"_c{i}" for i in range(width)])
     key = F.when(F.col("_c2").eqNullSafe(F.lit("I")), F.array_join(F.array(*[F.col(f"_c{header_cols + k + i}") for i in range(key_cols)]), "~", "null")).otherwise(
         F.array_join(F.array(*[F.col(f"_c{header_cols + i}") for i in range(key_cols)]), "~", "null")

@@ -67,6 +67,17 @@ def test_dedup_stream_emits_each_record_once(spark, workdir):
     assert len(rows) == 3
 
 
+def test_dedup_stream_cleanses_all_cells_by_one_expression(spark, workdir, capsys):
+    src = os.path.join(workdir, "src-plan")
+    _land(src, WAVE1)
+    q = jobs.dedup_stream(spark, [src], NAMES, new_path(workdir, "out-plan"), new_path(workdir, "ckpt-plan"), sidecar_name=None, trigger=ONCE)
+    q.awaitTermination()
+    capsys.readouterr()
+    q.explain()
+    # one for the cells, one for the test for header lines
+    assert capsys.readouterr().out.count("regexp_replace") == 2
+
+
 def test_windowed_counts_drop_records_later_than_the_watermark(spark, workdir):
     src = os.path.join(workdir, "src4")
     out, ckpt = new_path(workdir, "out4"), new_path(workdir, "ckpt4")
