@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from changeyard.functions import keys as ks
 from changeyard.functions import text as tx
 from changeyard.layout import Layout
+from changeyard.operators.records import normalize
 
 CLEANSE_CASES = [
     # (input, cleanse_whitespace, cleanse_cell)
@@ -114,3 +115,10 @@ def test_layout_rejections():
         Layout("aligned", 16, key_cols=0)
     with pytest.raises(ValueError):
         Layout("sideways", 16)
+
+
+def test_all_cells_are_cleansed_by_one_expression(spark):
+    cells = [f"_c{i}" for i in range(16)]
+    rows = normalize(spark.createDataFrame([tuple('" a"' for _ in cells)], cells), Layout("aligned", 16, key_cols=1))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+    assert set(rows.first()[:-1]) == {"a"}
