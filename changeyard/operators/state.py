@@ -117,8 +117,9 @@ def resolve_chains(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
     Returns ``src``, ``final`` and ``hops``; a src whose path reaches a cycle
     gets null ``final`` and ``hops``. Each round halves the remaining path
     length, so rounds grow with the logarithm of the longest chain; lineage is
-    cut after every round.
+    cut before the first round, which reads the edges twice, and after every round.
     """
+    edges = edges.checkpoint() if checkpoint else edges.cache()
     srcs = edges.select(F.col("src").alias("k"))
     state = (
         edges.join(srcs.withColumnRenamed("k", "dst").withColumn("_has", F.lit(True)), "dst", "left")

@@ -152,9 +152,11 @@ def account_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = ld.LandingTables.load(spark, folder)
     checkpoint_dir(spark)
-    accounts = es.current_state_rows(t).drop(es.CURRENT_TS, es.CURRENT_TXN, "pk_hash").checkpoint()
+    state = es.state_and_moves(t).checkpoint()
+    accounts = es.present(t, state, es.ACCT, with_txn=False, with_hash=False).drop(es.CURRENT_TS).checkpoint()
     live = accounts.select(F.col("acct_id").alias("id")).filter(F.col("id").isNotNull())
-    moved = es.resolved_keys(t).select(F.col("src").alias("id"), F.col("final").alias("owner"))
+    moves = state.filter(F.col("move").isNotNull()).select(F.col("key")[0].alias("src"), "move")
+    moved = es.resolve_moves(moves).select(F.col("src").alias("id"), F.col("final").alias("owner"))
     moved = moved.join(live, "id", "left_anti").join(live.withColumnRenamed("id", "owner"), "owner", "left_semi")
     owners = live.withColumn("owner", F.col("id")).unionByName(moved).checkpoint()
 

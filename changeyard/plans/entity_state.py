@@ -201,21 +201,38 @@ def change_sequence_anomalies(spark: SparkSession, folder: str, feed_id: int = A
     return ev.select(F.col("key")[0].alias(key_col), "file_id", "line_no", kind.alias("kind")).filter(F.col("kind").isNotNull())
 
 
-def resolved_keys(t: ld.LandingTables, feed_id: int = ACCT) -> DataFrame:
-    """Each changed key (``src``) with its ``final`` key and the number of ``hops`` to it; both null on a cycle."""
-    checkpoint_dir(t.feeds.sparkSession)
-    changes = ordered_changes(t, feed_id, ops=("U",))
+def state_and_moves(t: ld.LandingTables, feed_id: int = ACCT) -> DataFrame:
+    """:func:`state_table` with ``move``: the order and new key (``dst``) of the last update that changed the key.
+
+    One pass over the feed's records serves both the state and :func:`resolve_moves`.
+    """
+    events = state_events(t, feed_id)
     src, dst = F.col("before_key")[0], F.col("after_key")[0]
-    edges = changes.filter(src.isNotNull() & dst.isNotNull() & (src != dst))
-    last = edges.groupBy(src.alias("src")).agg(F.max(F.struct("ord", dst.alias("dst"))).alias("m"))
-    return st.resolve_chains(last.select("src", F.col("m.dst").alias("dst")))
+    moves = (F.col("op") == "U") & (F.col("kind") == st.REMOVE) & (src != dst)  # null keys compare as null
+    return (
+        events.groupBy("key")
+        .agg(F.max(F.struct("ord", "kind")).alias("last"), F.max(F.when(moves, F.struct("ord", dst.alias("dst")))).alias("move"))
+        .select("key", "last.ord", "last.kind", "move")
+    )
+
+
+def resolve_moves(moves: DataFrame) -> DataFrame:
+    """Each changed key (``src``) with its ``final`` key and the number of ``hops`` to it; both null on a cycle.
+
+    ``moves`` holds ``src`` and ``move``, of which the last in order counts.
+    """
+    checkpoint_dir(moves.sparkSession)
+    return st.resolve_chains(moves.groupBy("src").agg(F.max("move").alias("m")).select("src", F.col("m.dst").alias("dst")))
 
 
 def key_change_chains(spark: SparkSession, folder: str, feed_id: int = ACCT) -> DataFrame:
     """Each changed key's final identity after following key-changing updates."""
     t = ld.LandingTables.load(spark, folder)
     key_col = image_names(t, feed_id)[0]
-    return resolved_keys(t, feed_id).select(
+    changes = ordered_changes(t, feed_id, ops=("U",))
+    src, dst = F.col("before_key")[0], F.col("after_key")[0]
+    moves = changes.filter(src != dst).select(src.alias("src"), F.struct("ord", dst.alias("dst")).alias("move"))
+    return resolve_moves(moves).select(
         F.col("src").alias(key_col), F.col("final").alias("final_" + key_col), F.col("hops").cast("int").alias("hops")
     )
 

@@ -137,3 +137,14 @@ def test_each_directory_shows_its_own_width(spark, workdir):
     with pytest.raises(ValueError, match="at least 10 cells"):
         write_file(f"{workdir}/narrow/x.csv", "a|b|c\n")
         normalize.normalize_directories(spark, [f"{workdir}/narrow"], infer_width=True)
+
+
+def test_account_documents_read_each_feed_once(spark, workdir, monkeypatch):
+    first, last = ["K1", "ann"], ["K2", "ann"]
+    accounts = [change(D(1), 1, "I", None, first), change(D(2), 2, "U", first, ["K0", "ann"]), change(D(3), 3, "I", None, first), change(D(4), 4, "U", first, last)]
+    write_zone(spark, workdir, {1: [accounts[::-1]], 3: [[change(D(1), 5, "I", None, ["K1", "lang", "en"], size=5)]]})
+    read, valid = [], reports.ld.valid_change_records
+    monkeypatch.setattr(reports.ld, "valid_change_records", lambda t, feeds: read.append(feeds) or valid(t, feeds))
+    # K1 moved twice: its preference belongs where it went last
+    assert {r["acct_id"]: [p["value"] for p in r["preferences"]] for r in reports.account_documents(spark, workdir).collect()} == {"K0": [], "K2": ["en"]}
+    assert sorted(read) == [[1], [2], [3]]

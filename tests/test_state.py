@@ -244,6 +244,23 @@ def test_chain_resolution_cycles(spark):
     assert got == {"a": ("d", 3), "b": ("d", 2), "c": ("d", 1), "x": (None, None), "y": (None, None), "z": (None, None)}
 
 
+def test_chain_resolution_computes_its_edges_once(spark):
+    from pyspark.sql import functions as F
+
+    from changeyard.operators.state import resolve_chains
+
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(key):
+        computed.add(1)
+        return key
+
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "d")], "src string, dst string").select(counted("src").alias("src"), "dst")
+    assert resolve_chains(edges).count() == 3
+    assert computed.value == 3
+
+
 def test_unannounced_files_are_reported(spark, feed):
     from changeyard.plans.audits import unannounced_line_files
 
