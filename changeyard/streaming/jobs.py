@@ -35,7 +35,6 @@ from changeyard.plans.audits import commit_time, op_group
 from changeyard.sinks import CSV_WRITE_OPTIONS
 from changeyard.sources.files import UNQUOTED, is_data_file, named_schema, positional_schema, source_file_column
 
-STATE_PAYLOAD = ["image", "commit_ts", "txn_id"]
 STATE = (
     "key array<string>, ord struct<commit_ts:string,txn_id:bigint,line:string>, kind string, "
     "image array<string>, commit_ts string, txn_id bigint"
@@ -177,21 +176,33 @@ def dedup_stream(
 
 
 def stream_events(lines: DataFrame, width: int, header_cols: int = 4, key_cols: int = 1) -> DataFrame:
-    """Change events (see :mod:`changeyard.operators.state`) of a stream or batch of raw lines."""
+    """Change events (see :mod:`changeyard.operators.state`) of a stream or batch of raw lines.
+
+    They hold no images: the order holds the raw line, from which :func:`with_images` reads them.
+    """
     k = (width - header_cols) // 2
     recs = _valid_records(lines, width)
     op = _clean(2)
     txn = _clean(1).try_cast("bigint")
     changes = recs.select(
         op.alias("op"),
-        _clean(0).alias("commit_ts"),
-        txn.alias("txn_id"),
         F.array(*[_clean(header_cols + i) for i in range(key_cols)]).alias("before_key"),
         F.array(*[_clean(header_cols + k + i) for i in range(key_cols)]).alias("after_key"),
-        F.array(*[_clean(header_cols + k + i) for i in range(k)]).alias("image"),
         F.struct(_clean(0).alias("commit_ts"), txn.alias("txn_id"), F.col("line")).alias("ord"),
     ).filter(F.col("op").isin("I", "U", "D"))
-    return st.change_events(changes, STATE_PAYLOAD)
+    return st.change_events(changes, [])
+
+
+def with_images(latest: DataFrame, width: int, header_cols: int = 4) -> DataFrame:
+    """Rows of the state table: last events with their after image, commit time and transaction, null for removals."""
+    k = (width - header_cols) // 2
+    cells = F.slice(tx.split_cells(F.col("ord.line")), header_cols + k + 1, k)
+    columns = {
+        "image": F.transform(cells, lambda c: tx.cleanse_cell(F.nullif(c, F.lit("")))),
+        "commit_ts": F.col("ord.commit_ts"),
+        "txn_id": F.col("ord.txn_id"),
+    }
+    return latest.select("*", *[F.when(F.col("kind") == st.SET, c).alias(name) for name, c in columns.items()])
 
 
 def current_state_stream(
@@ -213,16 +224,16 @@ def current_state_stream(
     update mode each micro-batch yields only the keys it touched, with their
     latest event over all history. ``foreachBatch`` merges them into the table as
     a version numbered like the batch, which rewrites only the key buckets they
-    fall in. A batch replayed after a failure starts from the version before it.
+    fall in. Images are read from the touched keys' lines, not from every record. A batch replayed after a failure starts from the version before it.
     Replaced buckets are removed a batch later if this run wrote them.
     """
     events = stream_events(_line_stream(spark, dirs, sidecar_name, max_files), width, header_cols, key_cols)
-    latest = st.latest_per_key(events, STATE_PAYLOAD)
+    latest = st.latest_per_key(events, [])
     retired = Retired()
 
     def merge(touched: DataFrame, batch_id: int) -> None:
         # The merge reads the batch twice; keep it rather than recompute the aggregation.
-        fresh = touched.persist()
+        fresh = with_images(touched, width, header_cols).persist()
         try:
             retired.after(touched.sparkSession, *merge_into(table, batch_id, fresh))
         finally:

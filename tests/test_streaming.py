@@ -53,6 +53,17 @@ def test_current_state_stream_handles_late_records(spark, workdir):
     assert rows == {"K1": ("cy", "t3"), "K3": ("", "t5")}
 
 
+def test_streamed_state_reads_images_of_last_events_only(spark):
+    # Made-up records: K1 is renamed, K2 is deleted.
+    lines = ['t1|1|I|etl|||"K1"|"ann"', 't2|2|U|etl|"K1"|"ann"|"K1"|"cy "', 't3|3|I|etl|||"K2"|', 't4|4|D|etl|"K2"|||']
+    events = jobs.stream_events(spark.createDataFrame([(line,) for line in lines], "line string"), width=8)
+    assert "image" not in events.columns
+    rows = jobs.with_images(jobs.st.latest_per_key(events, []), width=8)
+    assert rows.columns == ["key", "ord", "kind", "image", "commit_ts", "txn_id"]
+    found = {r["key"][0]: (r["image"], r["commit_ts"], r["txn_id"]) for r in rows.collect()}
+    assert found == {"K1": (["K1", "cy"], "t2", 2), "K2": (None, None, None)}
+
+
 def test_dedup_stream_emits_each_record_once(spark, workdir):
     src = os.path.join(workdir, "src3")
     out, ckpt = new_path(workdir, "out3"), new_path(workdir, "ckpt3")
